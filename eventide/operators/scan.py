@@ -1,0 +1,187 @@
+"""Running (prefix) aggregates in a total order, per key or over the whole table.
+
+Arrival-order jobs need values such as "the largest event time seen so far" or "this
+user's clicks so far". A window ordered over a whole table, or over one hot key, puts
+every row of that key into one task. Here the ordered rows are cut into balanced,
+contiguous slices instead:
+
+1. ``repartitionByRange(n, keys + order)`` splits the sorted row space into ``n``
+   slices of about equal size; a hot key simply spans several slices. The partition
+   count is given explicitly, so adaptive execution never merges these partitions.
+2. The sliced rows are checkpointed to the session's checkpoint folder. Range bounds
+   come from sampling, so two evaluations of the same plan could cut different slices;
+   reading one checkpointed copy keeps the window and the totals below consistent, and
+   also cuts the lineage so a lost executor does not redo the range shuffle. Copies of
+   one record (``distinct_on``) are dropped before slicing.
+3. A window per ``(keys, slice)`` computes the running values inside each slice.
+4. A per-``(key, slice)`` total, and a running total of those over the slices of a key,
+   give each slice what came before it. Only the first key of a slice can continue from
+   earlier slices, so the carried table has at most ``n`` rows and is broadcast.
+5. Carried and local values are combined with plain column expressions.
+
+Every step is a built-in operator, so the plan stays in the JVM and in generated code.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from eventide.session import ensure_checkpoint_dir, slice_count
+
+_SLICE = "_slice"
+_PRIOR = "_prior_rows"
+
+
+@dataclass(frozen=True)
+class Running:
+    """One running aggregate.
+
+    kind is ``count`` (rows so far), ``sum``, ``max``, ``min`` or ``first`` (the value
+    on the key's first row in the order). ``expr`` is the input column (unused for count).
+    """
+
+    name: str
+    kind: str
+    expr: Column | None = None
+
+
+def _local(agg: Running, window) -> Column:
+    if agg.kind == "count":
+        return F.count(F.lit(1)).over(window)
+    if agg.kind == "sum":
+        return F.sum(agg.expr).over(window)
+    if agg.kind == "max":
+        return F.max(agg.expr).over(window)
+    if agg.kind == "min":
+        return F.min(agg.expr).over(window)
+    if agg.kind == "first":
+        return F.first(agg.expr).over(window)
+    raise ValueError(f"unknown running aggregate {agg.kind!r}")
+
+
+def _total(agg: Running, order_struct: Column) -> Column:
+    if agg.kind == "count":
+        return F.count(F.lit(1))
+    if agg.kind == "sum":
+        return F.sum(agg.expr)
+    if agg.kind == "max":
+        return F.max(agg.expr)
+    if agg.kind == "min":
+        return F.min(agg.expr)
+    if agg.kind == "first":
+        return F.min_by(agg.expr, order_struct)
+    raise ValueError(agg.kind)
+
+
+def _carry(agg: Running, col: Column, window) -> Column:
+    if agg.kind in ("count", "sum"):
+        return F.sum(col).over(window)
+    if agg.kind == "max":
+        return F.max(col).over(window)
+    if agg.kind == "min":
+        return F.min(col).over(window)
+    if agg.kind == "first":
+        return F.first(col).over(window)
+    raise ValueError(agg.kind)
+
+
+def _combine(agg: Running, carried: Column, local: Column, prior: Column) -> Column:
+    if agg.kind == "count":
+        return F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0))
+    if agg.kind == "sum":
+        return F.when(carried.isNull(), local).when(local.isNull(), carried).otherwise(carried + local)
+    if agg.kind == "max":
+        return F.greatest(carried, local)
+    if agg.kind == "min":
+        return F.least(carried, local)
+    if agg.kind == "first":
+        return F.when(F.coalesce(prior, F.lit(0)) > 0, carried).otherwise(local)
+    raise ValueError(agg.kind)
+
+
+def running_aggregates(
+    df: DataFrame,
+    order: list[str],
+    aggs: list[Running],
+    keys: list[str] | tuple[str, ...] = (),
+    inclusive: bool = True,
+    distinct_on: list[str] | None = None,
+    slices: int | None = None,
+) -> DataFrame:
+    """Add running aggregates over ``order`` (ascending, ties must not occur) per ``keys``.
+
+    ``inclusive`` counts the current row; otherwise only rows strictly before it.
+    ``distinct_on`` drops rows that repeat these columns (copies of one record) first;
+    copies must agree on keys and order, which holds for exact replays.
+    """
+    keys = list(keys)
+    spark = df.sparkSession
+    n = slice_count(spark, slices)
+    base = df.dropDuplicates(distinct_on) if distinct_on else df
+    ensure_checkpoint_dir(spark)
+    sliced = (
+        base.repartitionByRange(n, *keys, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    # Without keys each slice is one window group: place slice i in partition i.
+    clustered = sliced if keys else sliced.repartitionById(n, _SLICE)
+
+    frame_end = Window.currentRow if inclusive else -1
+    local_w = (
+        Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    )
+    local = clustered.select(
+        "*", *[_local(a, local_w).alias(f"_local_{a.name}") for a in aggs]
+    )
+
+    order_struct = F.struct(*[F.col(c) for c in order])
+    totals = sliced.groupBy(*keys, _SLICE).agg(
+        F.count(F.lit(1)).alias("_tot_rows"),
+        *[_total(a, order_struct).alias(f"_tot_{a.name}") for a in aggs],
+    )
+    carry_w = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        totals.select(
+            *keys,
+            _SLICE,
+            F.sum("_tot_rows").over(carry_w).alias(_PRIOR),
+            *[_carry(a, F.col(f"_tot_{a.name}"), carry_w).alias(f"_carry_{a.name}") for a in aggs],
+        )
+        # Only the first key of a slice can continue from earlier slices: at most one row
+        # per slice survives, so this side is bounded by the slice count.
+        .where(F.col(_PRIOR) > 0)
+    )
+    joined = local.join(F.broadcast(carried), [*keys, _SLICE], "left")
+    out = joined.select(
+        *[c for c in df.columns],
+        *[
+            _combine(a, F.col(f"_carry_{a.name}"), F.col(f"_local_{a.name}"), F.col(_PRIOR)).alias(a.name)
+            for a in aggs
+        ],
+    )
+    return out
+
+
+def max_before(
+    df: DataFrame,
+    value: str,
+    order: list[str],
+    name: str,
+    keys: list[str] | tuple[str, ...] = (),
+    distinct_on: list[str] | None = None,
+    slices: int | None = None,
+) -> DataFrame:
+    """Largest ``value`` among rows strictly before each row in ``order``; null for the first."""
+    return running_aggregates(
+        df,
+        order,
+        [Running(name, "max", F.col(value))],
+        keys=keys,
+        inclusive=False,
+        distinct_on=distinct_on,
+        slices=slices,
+    )
