@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -19,14 +20,6 @@ def slice_count(spark: SparkSession, slices: int | None = None) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a folder and return it.
 
@@ -44,7 +37,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
     if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="eventide-checkpoints-")
-        sc.setCheckpointDir(folder)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-checkpoints-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ordered scans")
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for job output (sinks, stream checkpoints) under the checkpoint folder.
+
+    Jobs that write and read back (sinks, streaming state) need a folder every executor
+    can reach; the checkpoint folder is the one shared folder a cluster names.
+    """
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
