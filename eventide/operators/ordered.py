@@ -117,14 +117,15 @@ def _combine(agg: Running, carried: Column, local: Column, prior: Column, frame:
 def slice_in_order(df: DataFrame, order: list[str], keys: list[str] | tuple[str, ...] = (), slices: int | None = None) -> DataFrame:
     """Cut ``df`` into balanced slices contiguous in ``(keys, order)``; adds ``_slice``.
 
-    The result is checkpointed (see the module notes), so project to the needed columns
-    before calling this.
+    Partition ``i`` of the result holds slice ``i``, sorted by ``(keys, order)``. The result
+    is checkpointed (see the module notes), so project to the needed columns first.
     """
     spark = df.sparkSession
     n = slice_count(spark, slices)
     ensure_checkpoint_dir(spark)
     return (
         df.repartitionByRange(n, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
         .withColumn(SLICE, F.spark_partition_id())
         .checkpoint(eager=True)
     )
