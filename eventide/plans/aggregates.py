@@ -114,7 +114,6 @@ def weighted_average(value: Column | str, weight: Column | str) -> Column:
 WEIGHTED_AVERAGE_FUNCTION = "w_avg"
 
 
-@pandas_udf("bigint")
 def _w_avg(values: pd.Series, weights: pd.Series) -> int | None:
     ok = values.notna() & weights.notna()
     v = values[ok].astype(object)
@@ -133,7 +132,7 @@ def register_weighted_average(spark: SparkSession, name: str = WEIGHTED_AVERAGE_
     The registered form is a grouped pandas aggregate, which receives each group whole;
     jobs over large groups should use ``weighted_average``, which Spark aggregates in parts.
     """
-    spark.udf.register(name, _w_avg)
+    spark.udf.register(name, pandas_udf(_w_avg, "bigint"))
     return name
 
 
