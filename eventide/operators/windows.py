@@ -63,9 +63,15 @@ def with_arrival_watermark(
     """Add the largest ``time_col`` among rows that arrived strictly earlier (null if none).
 
     The arrival order is a total order over the whole table; it is computed as a
-    balanced prefix scan (see ``eventide.operators.ordered``), never in one task.
+    balanced prefix scan (see ``eventide.operators.ordered``), never in one task. The
+    scan runs on the narrow columns it needs (the last arrival column must identify a
+    row, like ``seq``) and its result is joined back on that column, so wide columns such
+    as URLs are not carried through the scan's shuffles.
     """
-    return max_before(df, time_col, list(arrival), name, slices=slices)
+    row_id = arrival[-1]
+    narrow = df.select(*dict.fromkeys([*arrival, time_col]))
+    seen = max_before(narrow, time_col, list(arrival), name, slices=slices).select(row_id, name)
+    return df.join(seen, row_id)
 
 
 def not_closed(seen: Column, window_end: Column, allowed_ms: int) -> Column:

@@ -23,10 +23,12 @@ def table(spark: SparkSession, root: str, name: str, columns: list[str] | None =
 def one_per_seq(df: DataFrame) -> DataFrame:
     """Drop replayed copies: rows sharing a ``seq`` are identical, so keep one of each.
 
-    This is an aggregation on ``seq`` with a map-side partial step, so even a seq that is
-    replayed very often collapses before the shuffle.
+    Copies are whole-row duplicates, so this is ``distinct`` over the selected columns: a
+    hash aggregation with a map-side partial step, so even a seq that is replayed very
+    often collapses before the shuffle, and no sort is needed (keeping "any one row per
+    seq" would need a sort-based aggregate for string columns).
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def page_rows(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
