@@ -1,0 +1,51 @@
+"""Streaming form of the windowed top-N jobs.
+
+Counts per (window, item) are a watermarked windowed aggregation in append mode: a
+window's count is emitted once, when the watermark passes the window's end. Each
+micro-batch therefore carries complete windows, and ranking inside ``foreachBatch`` is
+exact. Results are appended to a Parquet folder per batch id, so a batch replayed after
+a restart overwrites its own output instead of duplicating it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventide.operators.ranking import top_n
+
+
+def windowed_counts(stream: DataFrame, item: str, size: str = "10 seconds", slide: str = "5 seconds",
+                    delay: str = "0 seconds") -> DataFrame:
+    """Counts per sliding window and item on a stream with an event-time watermark.
+
+    ``stream`` has ``ts_ms`` (epoch milliseconds) and the item column. The watermark
+    delay is the allowed disorder; a window closes when it passes the window's end.
+    """
+    timed = stream.where(F.col(item).isNotNull() & F.col("ts_ms").isNotNull()).withColumn(
+        "_et", F.timestamp_millis("ts_ms")
+    )
+    counts = timed.withWatermark("_et", delay).groupBy(F.window("_et", size, slide).alias("w"), item).agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    return counts.select(
+        F.unix_millis("w.start").alias("window_start_ms"), F.unix_millis("w.end").alias("window_end_ms"), item, "cnt"
+    )
+
+
+def start_top_n(stream: DataFrame, item: str, n: int, output: str, checkpoint: str,
+                size: str = "10 seconds", slide: str = "5 seconds", delay: str = "0 seconds",
+                trigger: dict | None = None) -> StreamingQuery:
+    """Run the streaming top-N: closed windows' top ``n`` items appended to ``output``."""
+    counts = windowed_counts(stream, item, size, slide, delay)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n(batch, ["window_start_ms"], item, n).select(
+            "window_start_ms", "window_end_ms", "rank", item, "cnt"
+        )
+        ranked.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    return writer.start()
