@@ -53,7 +53,9 @@ class OpenSequences:
 
 def _packed(capacity: int):
     def run(pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values(["size", "doc_id", "part"], ascending=[False, True, True], ignore_index=True)
+        # Pieces of a common source rule each other out, so they come first and others fill up around them.
+        pieces["common"] = pieces.groupby("source", dropna=False)["size"].transform("count")
+        pieces = pieces.sort_values(["common", "size", "doc_id", "part"], ascending=[False, False, True, True], ignore_index=True)
         sources = pd.factorize(pieces["source"], use_na_sentinel=False)[0]
         groups = pd.factorize(pieces["duplicates"])[0]
         shared = pd.Series(groups).duplicated(keep=False)
