@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,8 +27,12 @@ from eventide.session import work_dir
 #: pieces never reach across these, so their ids can be looked up one by one. The four
 #: separators from U+001C on are blanks to Python but not to the tokenizer.
 PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
-#: Pieces remembered by a task, and ids that make a block full.
-KNOWN_PIECES, BLOCK_IDS = 400_000, 1 << 19
+#: Blanks other than space and line feed, and the mark that PieceEncoder puts before a text.
+UNUSUAL = re.compile("[\x01\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Signs that the tokenizer never joins to the letter or digit before them.
+SIGNS = ".,;:!?#$%&*|"
+#: Pieces remembered by a Python worker, ids handled at once, and ids that make a block full.
+KNOWN_PIECES, PORTION_IDS, BLOCK_IDS = 1_000_000, 1 << 19, 1 << 19
 BLOCKS = "part int, block int, n_ids long, doc_ids array<long>, sizes array<int>, n_bytes array<int>, marks array<int>, packed binary"
 
 
@@ -37,25 +43,68 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        #: A token is written with one character for each of its bytes.
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """As ``_encode`` for words that begin with a space or line feed and have no other blank, in one go."""
+        ids = np.frombuffer(self._encode(["".join(words)])[0], np.uint32)
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(w.encode()) for w in words]), "left") + 1
+        return [ids[a:b].tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends, strict=True)]
+
+    def _pieces(self, text: str) -> list[str] | None:
+        """Keys into ``known``: a plain word stands for itself after a space, others begin with a mark."""
+        if any(s in text for s in self.special):
+            return None
+        if UNUSUAL.search(text) or any(x in text for x in ("  ", "\n\n", " \n", "\n ")):
+            return ["\x01" + p for p in PIECE.findall(text)]
+        return f"\x01{text}".replace("\n", " \n").split(" ")
+
+    def _learn(self, new: set[str]) -> None:
+        marked = [k for k in new if k[:1] == "\x01" or not k.strip()]
+        self.known.update(zip(marked, self._encode([k[1:] if k[:1] == "\x01" else k if k else " " for k in marked]), strict=True))
+        words = list(new.difference(marked))
+        for k in range(0, len(words), 1000):
+            some = words[k : k + 1000]
+            self.known.update(zip(some, self._encode_words([w if w[0] == "\n" else f" {w}" for w in some]), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        pieces = [None if any(s in t for s in self.special) else PIECE.findall(t) for t in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known = {}
-        new = list(set().union(*filter(None, pieces)).difference(self.known))
-        self.known.update(zip(new, self._encode(new), strict=True))
+        pieces = [self._pieces(t) for t in texts]
+        new = set().union(*filter(None, pieces)).difference(self.known)
+        bare = {k: k.rstrip(SIGNS) for k in new}
+        ends = {k: b for k, b in bare.items() if b != k and b[-1:].isalnum() and b[0] != "\x01"}
+        tails = {"\x01" + k[len(b) :] for k, b in ends.items()}
+        self._learn((new.difference(ends) | set(ends.values()) | tails).difference(self.known))
         get = self.known.__getitem__
+        self.known.update([(k, get(b) + get("\x01" + k[len(b) :])) for k, b in ends.items()])
         return [self._encode([t])[0] if p is None else b"".join(map(get, p)) for t, p in zip(texts, pieces, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return PieceEncoder(tokenizer_json)
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with a column ``ids``, each of about PORTION_IDS ids or one document."""
+    filled = np.cumsum(pc.binary_length(batch["ids"]).to_numpy(zero_copy_only=False)) // (4 * PORTION_IDS)
+    edges = np.r_[0, np.flatnonzero(np.diff(filled)) + 1, batch.num_rows]
+    yield from (batch.slice(a, b - a) for a, b in zip(edges[:-1], edges[1:], strict=True))
+
+
 def _encoded(tokenizer, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder(tokenizer.value), np.uint32(end_id).tobytes()
+        encoder, end = _encoder(tokenizer.value), np.uint32(end_id).tobytes()
         for batch in batches:
             for part in (batch.slice(k, 200) for k in range(0, batch.num_rows, 200)):
                 ids = [x + end for x in encoder.encode([t or "" for t in part["text"].to_pylist()])]
@@ -66,7 +115,7 @@ def _encoded(tokenizer, end_id: int):
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1, np.int64)
-    for batch in batches:
+    for batch in (p for b in batches for p in _portions(b)):
         found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), np.uint32), minlength=len(total))
         found[: len(total)] += total
         total = found
@@ -77,7 +126,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _packed(lengths):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(lengths.value)
-        for batch in batches:
+        for batch in (p for b in batches for p in _portions(b)):
             ids = batch["ids"].to_pylist()
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             packed, n_bytes, marks = code.pack(np.frombuffer(b"".join(ids), np.uint32), sizes)
