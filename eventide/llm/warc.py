@@ -24,7 +24,8 @@ HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Len
 #: The digits of base 32 as Spark writes them, and as archives do.
 DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 FIELDS = "record_id string, record_type string, refers_to string, target_uri string, payload_bytes long, payload_digest string"
-_FIELD_TYPES = [pa.string()] * 4 + [pa.int64(), pa.string()]
+FIELD_NAMES = [field.split()[0] for field in FIELDS.split(", ")]
+FIELD_TYPES = [pa.string()] * 4 + [pa.int64(), pa.string()]
 
 
 def payload_digest(payload: Column) -> Column:
@@ -86,8 +87,10 @@ def _parsed(record: bytes) -> tuple[int | None, tuple]:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every place after the magic, counted from the split's first line, and where its record's successor is."""
     split, nth, at = None, 0, 0
-    schema = pa.schema([("file", pa.string()), ("split", pa.int64()), ("nth", pa.int64()), ("at", pa.int64()), ("size", pa.int64()), ("span", pa.int64()), ("whole", pa.bool_()), *zip((f.split()[0] for f in FIELDS.split(", ")), _FIELD_TYPES, strict=True)])
+    names = ["file", "split", "nth", "at", "next", "span", "whole", *FIELD_NAMES]
+    schema = pa.schema(list(zip(names, [pa.string(), *[pa.int64()] * 5, pa.bool_(), *FIELD_TYPES], strict=True)))
     for batch in batches:
         rows = []
         for file, start, value in zip(*(batch[c] for c in ("file", "split", "value")), strict=True):
@@ -95,17 +98,36 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 split, nth, at = here, 0, 0
             record = value.as_py()
             size, fields = _parsed(record)
-            rows.append((*split, nth, at, size, len(record) + len(MAGIC), bool(fields), *(fields or (None,) * 6)))
-            nth, at = nth + 1, at + len(record) + len(MAGIC)
-        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+            span = len(record) + len(MAGIC)
+            rows.append((*split, nth, at, None if size is None else at + size + len(MAGIC), span, bool(fields), *(fields or (None,) * len(names))))
+            nth, at = nth + 1, at + span
+        yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=False)) for r in rows], schema)
+
+
+def _exits(table: pa.Table) -> pa.Table:
+    """For each place of one split, the first place beyond the split that its chain leads to."""
+    at, to, end = table["at"].to_pylist(), table["next"].to_pylist(), table["end"][0].as_py()
+    leads: dict[int, int | None] = {}
+    for place, onward in sorted(zip(at, to, strict=True), reverse=True):
+        leads[place] = onward if onward is None or onward >= end else leads.get(onward)
+    return pa.table({"file": table["file"], "at": table["at"], "next": pa.array([leads[x] for x in at], pa.int64())})
+
+
+def _followed(table: pa.Table) -> pa.Table:
+    """The places of one split on the chain from the place where it is entered."""
+    onward = dict(zip(table["at"].to_pylist(), table["next"].to_pylist(), strict=True))
+    place, met = table["entry"][0].as_py(), []
+    while place in onward:
+        met.append(place)
+        place = onward[place]
+    return pa.table({"file": pa.array([table["file"][0].as_py()] * len(met), pa.string()), "at": pa.array(met, pa.int64())})
 
 
 def _joined(table: pa.Table) -> pa.Table:
     """The fields of a record whose payload contains the magic, from its parts."""
     parts = sorted(zip(table["at"].to_pylist(), table["value"].to_pylist(), strict=True))
     _, fields = _parsed(MAGIC.encode().join(v for _, v in parts))
-    names = [f.split()[0] for f in FIELDS.split(", ")]
-    return pa.table({n: pa.array([f], t) for n, f, t in zip(names, fields or (None,) * 6, _FIELD_TYPES, strict=True)})
+    return pa.table({n: pa.array([f], t) for n, f, t in zip(FIELD_NAMES, fields or (None,) * 6, FIELD_TYPES, strict=True)})
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -131,22 +153,27 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     chunks = spark.read.option("lineSep", MAGIC).text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("value")
     )
-    names = "file string, split long, nth long, at long, size long, span long, whole boolean"
+    names = "file string, split long, nth long, at long, next long, span long, whole boolean"
     seen = chunks.mapInArrow(_candidates, f"{names}, {FIELDS}").checkpoint()
     splits = seen.groupBy("file", "split").agg(F.sum("span").alias("span"))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    starts = splits.select("file", "split", F.coalesce(F.sum("span").over(earlier), F.lit(0)).alias("first"))
-    placed = seen.join(starts, ["file", "split"]).withColumn("at", F.col("at") + F.col("first")).where("at > 0")
-    true = reachable(placed.select("file", "at", (F.col("at") + F.col("size") + len(MAGIC)).alias("next")))
+    starts = splits.select("file", "split", F.coalesce(F.sum("span").over(earlier), F.lit(0)).alias("first"), "span")
+    placed = seen.drop("span").join(starts, ["file", "split"]).withColumn("at", F.col("at") + F.col("first")).where("at > 0")
+    placed = placed.withColumn("next", F.col("next") + F.col("first")).withColumn("end", F.col("first") + F.col("span"))
+
+    # A split is crossed in one step, so the pointers to jump over are as many as splits.
+    links = placed.select("file", "split", "at", "next", "end")
+    crossed = links.groupBy("file", "split").applyInArrow(_exits, "file string, at long, next long")
+    entries = links.join(reachable(crossed), ["file", "at"]).groupBy("file", "split").agg(F.min("at").alias("entry"))
+    true = links.join(entries, ["file", "split"]).groupBy("file", "split").applyInArrow(_followed, "file string, at long")
 
     marked = placed.join(true.withColumn("true", F.lit(True)), ["file", "at"], "left")
     order = Window.partitionBy("file").orderBy("at")
     owner = F.last(F.when(F.col("true"), F.struct("at", "whole")), ignorenulls=True).over(order)
     parts = marked.select("file", "split", "nth", "at", owner.alias("owner")).where("not owner.whole")
-    broken = f"{work_dir(spark, 'archive-parts')}"
+    broken = work_dir(spark, "archive-parts")
     parts.select("file", "split", "nth", "at", F.col("owner.at").alias("record")).write.parquet(broken)
-    fields = [f.split()[0] for f in FIELDS.split(", ")]
-    records = marked.where("true and whole").select(*fields)
+    records = marked.where("true and whole").select(*FIELD_NAMES)
     if spark.read.parquet(broken).isEmpty():
         return records
     numbered = chunks.mapInArrow(_numbered, "file string, split long, nth long, value binary")
