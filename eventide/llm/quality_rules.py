@@ -131,7 +131,9 @@ def passing_documents(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + RULE
     """
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("_text"))
     df = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    return _cascade(df, rule_order(texts, rules), set()).where("_reason is null").select("_row.*")
+    judged = _cascade(df, rule_order(texts, rules), set())
+    # Spark would copy the whole cascade into the filter many times over; it never moves one past a row number.
+    return judged.withColumn("_nth", F.monotonically_increasing_id()).where("_reason is null and _nth >= 0").select("_row.*")
 
 
 def judged_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
