@@ -26,7 +26,7 @@ def split_dropping_trailing(text: Column | str, delimiter: str) -> Column:
     """
     s = _col(text)
     d = re.escape(delimiter)
-    stripped = F.regexp_replace(s, f"{d}+$", "")
+    stripped = F.regexp_replace(s, rf"{d}+\z", "")
     return (
         F.when(s.isNull(), F.lit(None))
         .when(s == "", F.array(F.lit("")))
@@ -37,7 +37,7 @@ def split_dropping_trailing(text: Column | str, delimiter: str) -> Column:
 
 def trim_control(text: Column | str) -> Column:
     """Remove every character up to U+0020 (spaces, tabs, control characters) at both ends."""
-    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def utf16_length(text: Column | str) -> Column:
@@ -104,8 +104,8 @@ def register_split_url(spark: SparkSession, name: str = SPLIT_URL_FUNCTION) -> s
     """
     parts = (
         "CASE WHEN u = '' THEN array('') "
-        "WHEN regexp_replace(u, '\\\\?+$', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
-        "ELSE split(regexp_replace(u, '\\\\?+$', ''), '\\\\?') END"
+        "WHEN regexp_replace(u, '\\\\?+\\\\z', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
+        "ELSE split(regexp_replace(u, '\\\\?+\\\\z', ''), '\\\\?') END"
     )
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(u STRING) "
@@ -116,13 +116,20 @@ def register_split_url(spark: SparkSession, name: str = SPLIT_URL_FUNCTION) -> s
     return name
 
 
+#: The largest epoch milliseconds that a timestamp in microseconds can hold.
+LARGEST_MS = (2**63 - 1) // 1000
+
+
 def format_event(user_id: Column | str, url: Column | str, ts_ms: Column | str) -> Column:
     """Render a click as ``Event{user='U', url='L', timestamp=T}``.
 
     T is the UTC time of the epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.SSS``; a null URL
-    is written as the four letters ``null``. The session time zone must be UTC.
+    is written as the four letters ``null``, and a time
+    beyond the range of timestamps as its number. The session time zone must be UTC.
     """
-    when = F.date_format(F.timestamp_millis(_col(ts_ms)), "yyyy-MM-dd HH:mm:ss.SSS")
+    ms = _col(ts_ms)
+    in_range = ms.between(-LARGEST_MS, LARGEST_MS)
+    when = F.when(in_range, F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd HH:mm:ss.SSS")).otherwise(ms.cast("string"))
     return F.concat(
         F.lit("Event{user='"),
         F.coalesce(_col(user_id), F.lit("null")),

@@ -105,10 +105,8 @@ def weighted_average(value: Column | str, weight: Column | str) -> Column:
     both = v.isNotNull() & w.isNotNull()
     num = F.sum(F.when(both, v.cast("decimal(38,0)") * w.cast("decimal(38,0)")))
     den = F.sum(F.when(both, w.cast("decimal(38,0)")))
-    # Truncating division toward zero, as integer division on longs does.
-    quotient = F.when(num >= 0, F.floor(F.abs(num) / F.abs(den))).otherwise(-F.floor(F.abs(num) / F.abs(den)))
-    signed = F.when(den > 0, quotient).otherwise(-quotient)
-    return F.when(den == 0, F.lit(None).cast("bigint")).otherwise(signed.cast("bigint"))
+    # Integer division truncates toward zero and, unlike /, rounds nothing on the way.
+    return F.when(den != 0, F.call_function("div", num, den))
 
 
 WEIGHTED_AVERAGE_FUNCTION = "w_avg"

@@ -24,7 +24,6 @@ from eventide.sources.tables import actions, clicks, created_orders, table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIVE_SECONDS = 5_000
-RULES_BROADCAST_LIMIT = 100_000
 
 
 def _orders_and_clicks(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -213,8 +212,8 @@ def _rules_in_force(rules: DataFrame) -> DataFrame:
 def broadcast_rule_match(spark: SparkSession, root: str) -> DataFrame:
     """Alert when a user's previous and current actions equal the rule in force.
 
-    The previous action comes from a keyed scan. The rules table is small and its size is
-    checked before it is broadcast; the match is an equi-join on both actions, then a
+    The previous action comes from a keyed scan. Spark broadcasts
+    the rules while they are small; the match is an equi-join on both actions, then a
     check that the rule was the one in force at the current action's time.
     """
     rows = running(
@@ -225,11 +224,9 @@ def broadcast_rule_match(spark: SparkSession, root: str) -> DataFrame:
         inclusive=False,
     ).where(F.col("_prev").isNotNull())
     rules = _rules_in_force(table(spark, root, "action_rules", ["rule_id", "action1", "action2", "effective_from_ms"]))
-    n_rules = rules.count()
-    side = F.broadcast(rules) if n_rules <= RULES_BROADCAST_LIMIT else rules
     cand = rows.select("seq", "user_id", "ts_ms", F.col("_prev.seq").alias("prev_seq"),
                        F.col("_prev.action").alias("action1"), F.col("action").alias("action2"))
-    joined = cand.join(side, ["action1", "action2"]).where(
+    joined = cand.join(rules, ["action1", "action2"]).where(
         (F.col("effective_from_ms") <= F.col("ts_ms")) & (F.col("_until").isNull() | (F.col("ts_ms") < F.col("_until")))
     )
     return joined.select("seq", "user_id", "prev_seq", "rule_id")

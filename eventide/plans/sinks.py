@@ -6,6 +6,8 @@ folder a cluster names) and returns the stored content read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +71,12 @@ SELECT DISTINCT seq, CAST(json_object(user_id, url) AS VARCHAR) AS doc FROM page
 """
 
 
-def catalog_click_table(spark: SparkSession, root: str, name: str = CLICK_TABLE) -> DataFrame:
-    """De-duplicated clicks stored in a catalog table partitioned by event date, counted by SQL."""
+def catalog_click_table(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """De-duplicated clicks stored in a catalog table partitioned by event date, counted by SQL.
+
+    Without a ``name`` each call makes a table of its own, so earlier results stay valid.
+    """
+    name = name or f"{CLICK_TABLE}_{uuid.uuid4().hex[:12]}"
     rows = page_rows(spark, root).withColumn("event_date", F.to_date(F.timestamp_millis("ts_ms")))
     save_partitioned_table(spark, rows, name, "event_date", work_dir(spark, "click-table"))
     return spark.sql(f"SELECT event_date, count(*) AS cnt FROM {name} GROUP BY event_date")

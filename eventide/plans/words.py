@@ -22,9 +22,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Line numbers need each file's lines in order, so a file is read whole by one task
     (``wholetext``): large inputs should come as many files, as rolled logs do.
     """
-    files = spark.read.option("wholetext", True).text(path).withColumn("file_name", F.input_file_name())
+    files = spark.read.text(path, wholetext=True).withColumn("file_name", F.input_file_name())
     # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     lines = files.select(
         "file_name",
         F.posexplode(F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))).alias("_i", "value"),

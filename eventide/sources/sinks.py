@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headerless CSV folder, replacing what a previous run wrote."""
-    df.write.mode("overwrite").option("header", False).csv(path)
+    df.write.mode("overwrite").options(header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"').csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headerless CSV folder with a declared schema (never inferred)."""
-    return spark.read.schema(schema).option("header", False).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(header=False, mode="FAILFAST", multiLine=True, escape='"').csv(path)
 
 
 def upsert_hash(updates: DataFrame, path: str, key: str, field: str, value: str, order: list[str]) -> None:
