@@ -32,7 +32,7 @@ UNUSUAL = re.compile("[\x01\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u202
 #: Signs that the tokenizer never joins to the letter or digit before them.
 SIGNS = ".,;:!?#$%&*|"
 #: Pieces remembered by a Python worker, ids handled at once, and ids that make a block full.
-KNOWN_PIECES, PORTION_IDS, BLOCK_IDS = 1_000_000, 1 << 19, 1 << 19
+KNOWN_PIECES, PORTION_IDS, BLOCK_IDS = 1_500_000, 1 << 19, 1 << 19
 BLOCKS = "part int, block int, n_ids long, doc_ids array<long>, sizes array<int>, n_bytes array<int>, marks array<int>, packed binary"
 
 
@@ -123,17 +123,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids])], ["id", "n"])
 
 
-def _packed(lengths):
+def _packed(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = Code(lengths.value)
+        lengths, cuts = shared.value
+        code = Code(lengths)
         for batch in (p for b in batches for p in _portions(b)):
+            part = np.searchsorted(cuts, pc.fill_null(batch["doc_id"], -(1 << 63)).to_numpy(zero_copy_only=False))
             ids = batch["ids"].to_pylist()
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             packed, n_bytes, marks = code.pack(np.frombuffer(b"".join(ids), np.uint32), sizes)
             ends = np.cumsum(n_bytes)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int32()), pa.array([m.astype(np.int32) for m in marks], pa.list_(pa.int32())), pa.array([packed[e - n : e] for e, n in zip(ends, n_bytes, strict=True)], pa.binary())],
-                ["doc_id", "size", "marks", "packed"],
+                [pa.array(part, pa.int32()), batch["doc_id"], pa.array(sizes, pa.int32()), pa.array([m.astype(np.int32) for m in marks], pa.list_(pa.int32())), pa.array([packed[e - n : e] for e, n in zip(ends, n_bytes, strict=True)], pa.binary())],
+                ["part", "doc_id", "size", "marks", "packed"],
             )
 
     return run
@@ -205,8 +207,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     lengths = code_lengths(table)
     spark.createDataFrame([(k, int(b)) for k, b in enumerate(lengths)], "id int, bits int").coalesce(1).write.parquet(f"{folder}/code")
 
-    packed = ids.mapInArrow(_packed(spark.sparkContext.broadcast(lengths)), "doc_id long, size int, marks array<int>, packed binary")
-    placed = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
+    # Ranges come from the document ids alone: Spark's own range partitioning would pack every text twice.
+    n_parts = max(1, ids.rdd.getNumPartitions())
+    cuts = ids.approxQuantile("doc_id", [k / n_parts for k in range(1, n_parts)], 0.1 / n_parts) if n_parts > 1 else []
+    shared = spark.sparkContext.broadcast((lengths, np.array(sorted(set(cuts)), np.int64)))
+    packed = ids.mapInArrow(_packed(shared), "part int, doc_id long, size int, marks array<int>, packed binary")
+    placed = packed.repartitionById(n_parts, "part").sortWithinPartitions("doc_id")
     placed.mapInArrow(_in_blocks, BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks")
 
     sizes = spark.read.parquet(f"{folder}/blocks").select("part", "block", "n_ids")
