@@ -1,19 +1,23 @@
 """Event-time windows on epoch-millisecond columns, and the lateness rule of a stream.
 
 Windows are epoch-aligned and half-open, ``[start, start + size)``. Tumbling windows are
-sliding windows whose slide equals their size. Every function here is a column
-expression or a narrow transformation: assigning windows never shuffles; the grouping
-that follows does, with Spark's partial aggregation on the map side.
+sliding windows whose slide equals their size. Assigning windows never shuffles.
+
+A stream leaves a row out of a window that had closed before the row arrived. The batch
+form needs no pass over all rows in arrival order for this: a small table says which
+arrival closed each window, and a row counts if it did not arrive after that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from math import gcd
 
-from eventide.operators.ordered import max_before
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-SEEN = "_seen_max_ts"
+ARRIVAL = ("arrival_ts", "seq")
+SLOT = "_slot"
+BLOCK_SLOTS = 4096
 
 
 def floor_to(col: Column | str, step_ms: int) -> Column:
@@ -53,50 +57,79 @@ def assign_windows(
     return out.where(t < F.col(end))
 
 
-def with_arrival_watermark(
-    df: DataFrame,
-    time_col: str = "ts_ms",
-    arrival: tuple[str, ...] = ("arrival_ts", "seq"),
-    name: str = SEEN,
-    slices: int | None = None,
-) -> DataFrame:
-    """Add the largest ``time_col`` among rows that arrived strictly earlier (null if none).
+def closing_grid(size_ms: int, slide_ms: int, allowed_ms: int) -> int:
+    """The coarsest time step on which every window bound and every closing point lies."""
+    return gcd(size_ms, slide_ms, allowed_ms)
+
+
+def first_arrivals(df: DataFrame, time_col: str, step_ms: int, arrival: tuple[str, ...] = ARRIVAL) -> DataFrame:
+    """The earliest arrival in each ``step_ms`` of event time: ``_slot`` and the struct ``_first``.
 
-    The arrival order is a total order over the whole table; it is computed as a
-    balanced prefix scan (see ``eventide.operators.ordered``), never in one task. The
-    scan runs on the narrow columns it needs (the last arrival column must identify a
-    row, like ``seq``) and its result is joined back on that column, so wide columns such
-    as URLs are not carried through the scan's shuffles.
+    The table grows with the time span, not with the rows, and two such tables merge by
+    taking the smaller ``_first`` per slot. Repeated rows do not change it.
     """
-    row_id = arrival[-1]
-    narrow = df.select(*dict.fromkeys([*arrival, time_col]))
-    seen = max_before(narrow, time_col, list(arrival), name, slices=slices).select(row_id, name)
-    return df.join(seen, row_id)
+    return df.groupBy(floor_to(time_col, step_ms).alias(SLOT)).agg(F.min(F.struct(*arrival)).alias("_first"))
 
 
-def not_closed(seen: Column, window_end: Column, allowed_ms: int) -> Column:
-    """True while a window still accepts rows: nothing seen so far reached ``end + allowed``.
+def window_closings(first: DataFrame, size_ms: int, slide_ms: int, allowed_ms: int) -> DataFrame:
+    """The windows of each slot and the arrival that closed them (``_closed``, null if none did).
 
-    A stream closes a window once an earlier-arrived row carries an event time at or past
-    its end plus the allowed delay; rows for that window arriving later are left out of it.
+    A stream closes a window when a row arrives with an event time at or past the window's
+    end plus ``allowed_ms``. That row is the earliest arrival among all slots from there on,
+    a running minimum from the latest slot down. It is taken inside blocks of
+    ``BLOCK_SLOTS`` slots, and each block then adds the minimum of the blocks after it.
+
+    ``first`` comes from ``first_arrivals`` with the step ``closing_grid`` gives.
+    """
+    last = floor_to(SLOT, slide_ms)
+    starts = F.sequence(last - F.lit((-(-size_ms // slide_ms) - 1) * slide_ms), last, F.lit(slide_ms))
+    # Each slot gives a point for its arrivals (no window) and one for the closing of each of its windows.
+    points = first.withColumn("window_start_ms", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), starts)))
+    points = points.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms)).select(
+        SLOT, "window_start_ms", "window_end_ms",
+        F.coalesce(F.col("window_end_ms") + F.lit(allowed_ms), SLOT).alias("_at"),
+        F.when(F.col("window_start_ms").isNull(), F.col("_first")).alias("_first"),
+    )
+    block = closing_grid(size_ms, slide_ms, allowed_ms) * BLOCK_SLOTS
+    points = points.withColumn("_block", floor_to("_at", block))
+    # One row per block: a year of 2-second slots has about 4,000.
+    later_blocks = Window.orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = points.groupBy("_block").agg(F.min("_first").alias("_first"))
+    after = after.select("_block", F.min("_first").over(later_blocks).alias("_after"))
+    from_here = Window.partitionBy("_block").orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    closed = points.withColumn("_within", F.min("_first").over(from_here)).where(F.col(SLOT) < F.col("window_end_ms"))
+    return closed.join(after, "_block").select(
+        SLOT, "window_start_ms", "window_end_ms", F.least("_within", "_after").alias("_closed")
+    )
+
+
+def windows_on_arrival(
+    df: DataFrame, closings: DataFrame, time_col: str, step_ms: int, arrival: tuple[str, ...] = ARRIVAL
+) -> DataFrame:
+    """One row per (input row, window containing it), with ``_open``: had the window not closed yet?
+
+    Rows meet their windows by slot, so each row is shuffled once, before it is copied
+    into its windows.
     """
-    return seen.isNull() | (seen < window_end + F.lit(allowed_ms))
+    out = df.withColumn(SLOT, floor_to(time_col, step_ms)).join(closings, SLOT).drop(SLOT)
+    return out.withColumn("_open", F.col("_closed").isNull() | (F.struct(*arrival) <= F.col("_closed"))).drop("_closed")
 
 
 def counted_windows(
     df: DataFrame,
-    time_col: str,
+    arrivals: DataFrame,
     size_ms: int,
-    slide_ms: int | None,
-    allowed_ms: int,
-    seen_col: str = SEEN,
-    seen_expr: Column | None = None,
+    slide_ms: int | None = None,
+    allowed_ms: int = 0,
+    time_col: str = "ts_ms",
+    arrival: tuple[str, ...] = ARRIVAL,
 ) -> DataFrame:
     """Windows of each row that were still open when the row arrived.
 
-    ``df`` carries the watermark column ``seen_col`` (see ``with_arrival_watermark``);
-    ``seen_expr`` overrides it, e.g. when windows run on second-precision time.
+    ``arrivals`` holds every row that moves the stream's clock, with ``time_col`` and the
+    ``arrival`` columns; ``df`` may be a part of them.
     """
-    seen = seen_expr if seen_expr is not None else F.col(seen_col)
-    out = assign_windows(df, time_col, size_ms, slide_ms)
-    return out.where(not_closed(seen, F.col("window_end_ms"), allowed_ms))
+    slide_ms = slide_ms or size_ms
+    step = closing_grid(size_ms, slide_ms, allowed_ms)
+    closings = window_closings(first_arrivals(arrivals, time_col, step, arrival), size_ms, slide_ms, allowed_ms)
+    return windows_on_arrival(df, closings, time_col, step, arrival).where("_open").drop("_open")

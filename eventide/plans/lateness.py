@@ -1,9 +1,8 @@
 """Late data: the watermark each click met on arrival, late updates and dropped clicks.
 
 A stream with bounded disorder ``d`` holds the watermark ``max event time so far - d - 1``.
-For each click it is computed from the clicks that arrived before it (a balanced prefix
-scan in arrival order), so the batch form labels every click exactly as the stream
-would, and every click is either counted (on time or as a late update) or dropped.
+The batch forms label every click exactly as the stream would, and every click is either
+counted (on time or as a late update) or dropped.
 """
 
 from __future__ import annotations
@@ -11,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import SEEN, assign_windows
-from eventide.plans.windowed import clicks_with_watermark
+from eventide.operators.ordered import max_before
+from eventide.operators.windows import SLOT, closing_grid, first_arrivals, window_closings, windows_on_arrival
+from eventide.plans.windowed import arrivals
+from eventide.sources.tables import clicks
 
 WINDOW_MS = 10_000
 
 
 def lateness_audit(spark: SparkSession, root: str, delay_ms: int = 2_000) -> DataFrame:
     """Each click with the watermark in force when it arrived, and whether it was late."""
-    seen = clicks_with_watermark(spark, root)
-    wm = F.col(SEEN) - F.lit(delay_ms + 1)
+    rows = clicks(spark, root, ["seq", "ts_ms", "arrival_ts"])
+    seen = max_before(rows, "ts_ms", ["arrival_ts", "seq"], "_seen_max_ts")
+    wm = F.col("_seen_max_ts") - F.lit(delay_ms + 1)
     return seen.select(
         "seq", "ts_ms", wm.alias("watermark_ms"), F.coalesce(F.col("ts_ms") <= wm, F.lit(False)).alias("late")
     )
@@ -34,21 +36,22 @@ SELECT seq, ts_ms, wm AS watermark_ms, coalesce(ts_ms <= wm, false) AS late FROM
 
 
 def labelled_clicks(spark: SparkSession, root: str, delay_ms: int = 2_000, grace_ms: int = 60_000) -> DataFrame:
-    """Clicks with their tumbling window and a ``status``: on_time, late_update or dropped.
+    """Clicks with a URL, their tumbling window and a ``status``: on_time, late_update or dropped.
 
-    With ``wm`` the watermark before the click and ``end`` its window's end: on time while
-    ``wm < end - 1``; dropped once ``wm >= end - 1 + grace``; a late update in between.
+    A window closes ``delay_ms`` after its end: clicks until then are on time. For another
+    ``grace_ms`` they update it, and after that they are dropped.
     """
-    seen = clicks_with_watermark(spark, root)
-    win = assign_windows(seen, "ts_ms", WINDOW_MS)
-    wm = F.col(SEEN) - F.lit(delay_ms + 1)
-    end = F.col("window_end_ms")
-    status = (
-        F.when(wm.isNull() | (wm < end - 1), F.lit("on_time"))
-        .when(wm >= end - 1 + grace_ms, F.lit("dropped"))
-        .otherwise(F.lit("late_update"))
-    )
-    return win.withColumn("status", status)
+    step = closing_grid(WINDOW_MS, delay_ms, grace_ms)
+    first = first_arrivals(arrivals(spark, root), "ts_ms", step)
+    ends = window_closings(first, WINDOW_MS, WINDOW_MS, delay_ms)
+    dropping = window_closings(first, WINDOW_MS, WINDOW_MS, delay_ms + grace_ms)
+    bounds = [SLOT, "window_start_ms", "window_end_ms"]
+    both = ends.join(dropping.withColumnRenamed("_closed", "_dropping"), bounds)
+    rows = clicks(spark, root, ["seq", "user_id", "url", "ts_ms", "arrival_ts"]).where(F.col("url").isNotNull())
+    placed = windows_on_arrival(rows, both, "ts_ms", step)
+    kept = F.col("_dropping").isNull() | (F.struct("arrival_ts", "seq") <= F.col("_dropping"))
+    status = F.when(F.col("_open"), "on_time").when(kept, "late_update").otherwise("dropped")
+    return placed.withColumn("status", status)
 
 
 def late_data_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +60,7 @@ def late_data_windows(spark: SparkSession, root: str) -> DataFrame:
     Late updates count into their window (and are counted separately); dropped clicks
     are the side output ``late_dropped_clicks``.
     """
-    rows = labelled_clicks(spark, root).where(F.col("url").isNotNull() & (F.col("status") != "dropped"))
+    rows = labelled_clicks(spark, root).where(F.col("status") != "dropped")
     return rows.groupBy("url", "window_start_ms", "window_end_ms").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.count(F.when(F.col("status") == "late_update", F.lit(1))).alias("late_updates"),
@@ -81,7 +84,7 @@ FROM l WHERE url IS NOT NULL AND status <> 'dropped' GROUP BY 1, 2, 3
 
 def late_dropped_clicks(spark: SparkSession, root: str) -> DataFrame:
     """The side output of ``late_data_windows``: clicks past their window's allowed lateness."""
-    rows = labelled_clicks(spark, root).where(F.col("url").isNotNull() & (F.col("status") == "dropped"))
+    rows = labelled_clicks(spark, root).where(F.col("status") == "dropped")
     return rows.select("seq", "user_id", "url", "ts_ms", "window_end_ms")
 
 

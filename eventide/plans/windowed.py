@@ -1,10 +1,9 @@
 """Windowed click metrics: counts, unique visitors, top-N, and the lateness rule of a stream.
 
-Each job reads the clicks (page_clicks rows with an event time, one per seq), gives every
-click the watermark in force when it arrived (the largest event time seen before it in
-arrival order), assigns event-time windows, drops the windows that had already closed,
-and aggregates. The batch result is what the streaming form of the job emits in the end,
-so the two can be compared row for row.
+Each job reads the clicks (page_clicks rows with an event time, one per seq), puts every
+click into the windows that were still open when it arrived, and aggregates. The functions
+that aggregate take any table of such clicks, so the stream in
+``eventide.streaming.windows`` ends in the same reports as the batch jobs.
 
 The ``*_SQL`` constants state the same results in plain SQL over the raw tables; the
 tests run them in DuckDB against these jobs.
@@ -16,45 +15,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import SEEN, assign_windows, counted_windows, to_second, with_arrival_watermark
-from eventide.sources.tables import clicks
+from eventide.operators.windows import assign_windows, counted_windows, to_second
+from eventide.sources.tables import clicks, table
 
 SECOND = 1000
 TEN_SECONDS = 10_000
 HOUR = 3_600_000
 
 
-def clicks_with_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Clicks plus ``_seen_max_ts``: the largest event time among clicks that arrived earlier."""
-    return with_arrival_watermark(clicks(spark, root, ["seq", "user_id", "url", "ts_ms", "arrival_ts"]))
+def arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Event time and arrival of every click; they move the stream's clock, whatever their URL."""
+    return table(spark, root, "page_clicks", ["seq", "ts_ms", "arrival_ts"]).where(F.col("ts_ms").isNotNull())
 
 
-def _window_cols() -> list:
-    return [F.col("window_start_ms"), F.col("window_end_ms")]
+def counted_clicks(spark: SparkSession, root: str, columns: list[str], size_ms: int = TEN_SECONDS,
+                   slide_ms: int | None = None, allowed_ms: int = 2_000) -> DataFrame:
+    """Clicks with ``columns``, once for each window that was still open when they arrived."""
+    rows = clicks(spark, root, ["seq", "ts_ms", "arrival_ts", *columns])
+    return counted_windows(rows, arrivals(spark, root), size_ms, slide_ms, allowed_ms)
 
 
 # --- top-N per sliding window ------------------------------------------------------------
 
-def sliding_top(spark: SparkSession, root: str, item: str, n: int = 2, size_ms: int = TEN_SECONDS,
-                slide_ms: int = 5_000, allowed_ms: int = 0) -> DataFrame:
-    """The ``n`` items (``url`` or ``user_id``) with most counted clicks per sliding window."""
-    seen = clicks_with_watermark(spark, root)
-    if item == "url":
-        seen = seen.where(F.col("url").isNotNull())
-    counted = counted_windows(seen, "ts_ms", size_ms, slide_ms, allowed_ms)
-    counts = counted.groupBy("window_start_ms", "window_end_ms", item).agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = top_n(counts, ["window_start_ms"], item, n)
-    return ranked.select("window_start_ms", "window_end_ms", "rank", item, "cnt")
+def top_items(counted: DataFrame, item: str, n: int = 2) -> DataFrame:
+    """The ``n`` items (``url`` or ``user_id``) with most clicks per window; null items do not count."""
+    counts = counted.where(F.col(item).isNotNull()).groupBy("window_start_ms", "window_end_ms", item).agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    return top_n(counts, ["window_start_ms"], item, n).select("window_start_ms", "window_end_ms", "rank", item, "cnt")
 
 
 def sliding_top_urls(spark: SparkSession, root: str) -> DataFrame:
     """The two most viewed URLs in each 10 s window sliding by 5 s, as the stream emits them."""
-    return sliding_top(spark, root, "url")
+    return top_items(counted_clicks(spark, root, ["url"], slide_ms=5_000, allowed_ms=0), "url")
 
 
 def sliding_top_users(spark: SparkSession, root: str) -> DataFrame:
     """The two most active users in each 10 s window sliding by 5 s."""
-    return sliding_top(spark, root, "user_id")
+    return top_items(counted_clicks(spark, root, ["user_id"], slide_ms=5_000, allowed_ms=0), "user_id")
 
 
 _CLICKS_CTE = """
@@ -87,11 +85,16 @@ WHERE rank <= 2
 
 # --- tumbling and sliding window aggregates with a 2 s watermark delay ---------------------
 
+def url_counts(counted: DataFrame) -> DataFrame:
+    """Views per URL and window."""
+    return counted.where(F.col("url").isNotNull()).groupBy("url", "window_start_ms", "window_end_ms").agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+
+
 def url_window_count(spark: SparkSession, root: str) -> DataFrame:
     """Views per URL per 10 s tumbling window, with the window bounds."""
-    seen = clicks_with_watermark(spark, root).where(F.col("url").isNotNull())
-    counted = counted_windows(seen, "ts_ms", TEN_SECONDS, None, 2_000)
-    return counted.groupBy("url", "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("cnt"))
+    return url_counts(counted_clicks(spark, root, ["url"]))
 
 
 URL_WINDOW_COUNT_SQL = f"""
@@ -102,17 +105,21 @@ GROUP BY 1, 2, 3
 """
 
 
-def window_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Exact distinct users per 10 s tumbling window.
+def visitor_counts(counted: DataFrame) -> DataFrame:
+    """Exact distinct users per window.
 
     Distinct users are found by grouping on (window, user) first, which Spark partially
     aggregates map-side, and then counting per window; no per-window set is built.
     """
-    counted = counted_windows(clicks_with_watermark(spark, root), "ts_ms", TEN_SECONDS, None, 2_000)
     pairs = counted.select("window_start_ms", "window_end_ms", "user_id").distinct()
     return pairs.groupBy("window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("uv"))
 
 
+def window_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct users per 10 s tumbling window."""
+    return visitor_counts(counted_clicks(spark, root, ["user_id"]))
+
+
 WINDOW_UNIQUE_VISITORS_SQL = f"""
 WITH {_CLICKS_CTE}
 SELECT ts_ms - ts_ms % 10000 AS window_start_ms, ts_ms - ts_ms % 10000 + 10000 AS window_end_ms,
@@ -122,9 +129,8 @@ GROUP BY 1, 2
 """
 
 
-def window_pv_per_uv(spark: SparkSession, root: str) -> DataFrame:
-    """Page views per unique visitor in 10 s windows sliding by 2 s."""
-    counted = counted_windows(clicks_with_watermark(spark, root), "ts_ms", TEN_SECONDS, 2_000, 2_000)
+def views_per_visitor(counted: DataFrame) -> DataFrame:
+    """Page views, unique visitors and their ratio per window."""
     per_user = counted.groupBy("window_start_ms", "window_end_ms", "user_id").agg(F.count(F.lit(1)).alias("c"))
     out = per_user.groupBy("window_start_ms", "window_end_ms").agg(
         F.sum("c").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("uv")
@@ -132,6 +138,11 @@ def window_pv_per_uv(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("ratio", F.col("pv").cast("double") / F.col("uv").cast("double"))
 
 
+def window_pv_per_uv(spark: SparkSession, root: str) -> DataFrame:
+    """Page views per unique visitor in 10 s windows sliding by 2 s."""
+    return views_per_visitor(counted_clicks(spark, root, ["user_id"], slide_ms=2_000))
+
+
 WINDOW_PV_PER_UV_SQL = f"""
 WITH {_CLICKS_CTE},
 win AS (SELECT s.*, s.ts_ms - s.ts_ms % 2000 - k.k * 2000 AS window_start_ms
@@ -143,9 +154,8 @@ GROUP BY 1, 2
 """
 
 
-def window_avg_timestamp(spark: SparkSession, root: str) -> DataFrame:
-    """Integer mean event time per user per 10 s tumbling window (exact decimal sum)."""
-    counted = counted_windows(clicks_with_watermark(spark, root), "ts_ms", TEN_SECONDS, None, 2_000)
+def mean_times(counted: DataFrame) -> DataFrame:
+    """Integer mean event time per user and window (exact decimal sum)."""
     agg = counted.groupBy("user_id", "window_start_ms", "window_end_ms").agg(
         F.count(F.lit(1)).alias("cnt"), F.sum(F.col("ts_ms").cast("decimal(38,0)")).alias("_sum")
     )
@@ -153,6 +163,11 @@ def window_avg_timestamp(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("user_id", "window_start_ms", "window_end_ms", "cnt", avg.alias("avg_ts_ms"))
 
 
+def window_avg_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Integer mean event time per user per 10 s tumbling window."""
+    return mean_times(counted_clicks(spark, root, ["user_id"]))
+
+
 WINDOW_AVG_TIMESTAMP_SQL = f"""
 WITH {_CLICKS_CTE}
 SELECT user_id, ts_ms - ts_ms % 10000 AS window_start_ms, ts_ms - ts_ms % 10000 + 10000 AS window_end_ms,
@@ -169,7 +184,7 @@ def window_apply(spark: SparkSession, root: str) -> DataFrame:
     so Spark keeps it as a partial plus final aggregation instead of shipping every row of
     a group to one Python worker.
     """
-    counted = counted_windows(clicks_with_watermark(spark, root), "ts_ms", TEN_SECONDS, None, 2_000)
+    counted = counted_clicks(spark, root, ["user_id", "url"])
     return counted.groupBy("user_id", "window_start_ms", "window_end_ms").agg(
         F.count(F.lit(1)).alias("cnt"), F.array_sort(F.collect_set("url")).alias("urls")
     )
@@ -186,30 +201,17 @@ GROUP BY 1, 2, 3
 
 # --- second-precision event time (the table jobs) ------------------------------------------
 
-def _second_clicks(spark: SparkSession, root: str) -> DataFrame:
-    """Clicks with ``et_ms`` (event time cut to the second) and the second-cut watermark."""
-    seen = clicks_with_watermark(spark, root)
-    return seen.withColumn("et_ms", to_second("ts_ms")).withColumn("_seen_et", to_second(SEEN))
+# Window bounds and the 1 s delay are whole seconds, so a click's windows, and the clicks
+# that close them, are the same for its exact time and for its time cut to the second.
+
+def user_counts(counted: DataFrame) -> DataFrame:
+    """Clicks per user and window."""
+    return counted.groupBy("user_id", "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def tumble_count(spark: SparkSession, root: str) -> DataFrame:
-    """Clicks per user per 10 s tumbling window on second-precision time, 1 s watermark.
-
-    The group-window query is stated in Spark SQL over a temporary view of the clicks.
-    """
-    view = _second_clicks(spark, root)
-    view.createOrReplaceTempView("click_events")
-    return spark.sql(
-        """
-        SELECT user_id,
-               unix_millis(window.start) AS window_start_ms,
-               unix_millis(window.end) AS window_end_ms,
-               count(*) AS cnt
-        FROM (SELECT *, window(timestamp_millis(et_ms), '10 seconds') AS window FROM click_events)
-        WHERE _seen_et IS NULL OR _seen_et < unix_millis(window.end) + 1000
-        GROUP BY user_id, window
-        """
-    )
+    """Clicks per user per 10 s tumbling window on second-precision time, 1 s watermark."""
+    return user_counts(counted_clicks(spark, root, ["user_id"], allowed_ms=SECOND))
 
 
 _SECOND_CTE = f"""{_CLICKS_CTE},
@@ -225,9 +227,7 @@ GROUP BY 1, 2, 3
 
 def hop_count(spark: SparkSession, root: str) -> DataFrame:
     """Clicks per user in 10 s windows sliding by 5 s, on second-precision time."""
-    sec = _second_clicks(spark, root)
-    counted = counted_windows(sec, "et_ms", TEN_SECONDS, 5_000, SECOND, seen_col="_seen_et")
-    return counted.groupBy("user_id", "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("cnt"))
+    return user_counts(counted_clicks(spark, root, ["user_id"], slide_ms=5_000, allowed_ms=SECOND))
 
 
 HOP_COUNT_SQL = f"""
@@ -239,15 +239,18 @@ GROUP BY 1, 2, 3
 """
 
 
-def tumbling_top_users(spark: SparkSession, root: str) -> DataFrame:
-    """The two most active users per 10 s tumbling window on second-precision time."""
-    sec = _second_clicks(spark, root)
-    counted = counted_windows(sec, "et_ms", TEN_SECONDS, None, SECOND, seen_col="_seen_et")
+def top_viewers(counted: DataFrame) -> DataFrame:
+    """The two users with most page views (clicks with a URL) per window."""
     counts = counted.groupBy("window_start_ms", "window_end_ms", "user_id").agg(F.count("url").alias("cnt"))
     ranked = top_n(counts, ["window_start_ms"], "user_id", 2)
     return ranked.select("window_start_ms", "window_end_ms", "rank", "user_id", "cnt")
 
 
+def tumbling_top_users(spark: SparkSession, root: str) -> DataFrame:
+    """The two most active users per 10 s tumbling window on second-precision time."""
+    return top_viewers(counted_clicks(spark, root, ["user_id", "url"], allowed_ms=SECOND))
+
+
 TUMBLING_TOP_USERS_SQL = f"""
 WITH {_SECOND_CTE},
 cnt AS (SELECT et_ms - et_ms % 10000 AS window_start_ms, et_ms - et_ms % 10000 + 10000 AS window_end_ms,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import register_string_hash, split_dropping_trailing, string_hash, utf16_length
 from eventide.operators.machine import run_machine
+from eventide.operators import windows
 from eventide.operators.ordered import Running, running
 
 
@@ -59,6 +60,23 @@ def test_global_running_max_without_keys(spark):
         best = v if best is None else max(best, v)
 
 
+@pytest.mark.parametrize("size,slide,allowed", [(10, 5, 0), (10, 10, 3), (10, 4, 7), (6, 2, 20)])
+def test_windows_close_as_in_a_stream(spark, monkeypatch, size, slide, allowed):
+    monkeypatch.setattr(windows, "BLOCK_SLOTS", 4)
+    rng = random.Random(size + allowed)
+    # Made-up rows: times drift upwards out of order, some far back, and many arrive at the same moment.
+    rows = [(i, rng.randint(0, 60), i // 2 + rng.randint(-30, 8) - 20) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, arrival_ts long, ts_ms long")
+    got = windows.counted_windows(df, df, size, slide, allowed).select("seq", "window_start_ms").collect()
+    want, latest = [], None
+    for seq, _, ts in sorted(rows, key=lambda r: (r[1], r[0])):
+        for start in range(ts // slide * slide, ts - size, -slide):
+            if latest is None or latest < start + size + allowed:
+                want.append((seq, start))
+        latest = ts if latest is None else max(latest, ts)
+    assert 0 < len(want) and sorted(map(tuple, got)) == sorted(want)
+
+
 LOGIN_STATES = ("initial", "one", "two")
 LOGIN_TABLE = {("initial", "fail"): "one", ("one", "fail"): "two", ("two", "fail"): "two"}
 

@@ -1,43 +1,82 @@
-"""The streaming top-N equals the batch job on input replayed as files, also after a restart."""
+"""Streams that are stopped half-way end in the batch jobs' results."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
+from conftest import data_root
 from pyspark.sql import functions as F
 
-from eventide.operators.ranking import top_n
-from eventide.operators.windows import assign_windows
-from eventide.streaming.top_n import start_top_n
-
-SCHEMA = "seq bigint, user_id string, url string, ts_ms bigint"
-
-
-def _batch_top(df):
-    win = assign_windows(df.where(F.col("url").isNotNull()), "ts_ms", 10_000, 5_000)
-    counts = win.groupBy("window_start_ms", "window_end_ms", "url").agg(F.count(F.lit(1)).alias("cnt"))
-    return top_n(counts, ["window_start_ms"], "url", 2).select("window_start_ms", "window_end_ms", "rank", "url", "cnt")
-
-
-def test_stream_top_urls_equals_batch_after_restart(spark):
-    scratch = tempfile.mkdtemp(prefix="stream-test-")
-    src, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
-    # Made-up clicks in event-time order, split into files that arrive one by one.
-    rows = [(i, f"u{i % 5}", None if i % 17 == 0 else f"/p{(i * 7) % 4}", 1_000 * i) for i in range(120)]
-    # A final far-future row closes every window; it is removed from the comparison.
-    rows.append((999, "u0", "/end", 10_000_000))
-    df = spark.createDataFrame(rows, SCHEMA)
-    # Files hold consecutive time ranges, so no row is late when its file arrives.
-    for part in range(5):
-        chunk = df.where((F.col("seq") >= part * 30) & (F.col("seq") < (part + 1) * 30)) if part < 4 else df.where(F.col("seq") == 999)
-        chunk.coalesce(1).write.parquet(os.path.join(src, f"part={part}"))
-    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "part=*"))
-    first = start_top_n(stream, "url", 2, out, ck, trigger={"availableNow": True})
-    first.awaitTermination(120)
-    # Restart from the checkpoint: nothing is emitted twice and nothing is lost.
-    second = start_top_n(stream, "url", 2, out, ck, trigger={"availableNow": True})
-    second.awaitTermination(120)
-    got = spark.read.parquet(out).drop("batch").where(F.col("url") != "/end")
-    want = _batch_top(df.where(F.col("seq") != 999))
-    assert sorted(got.collect()) == sorted(want.collect())
+from eventide.plans import windowed
+from eventide.streaming import sinks
+from eventide.streaming.windows import start_counted_clicks, stored_clicks
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def _arrive(spark, folder, parts, start):
+    """Add each part as one file in turn; the stream is stopped and started again after every second one."""
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        if i % 2:
+            stream = spark.readStream.schema(parts[0].schema).option("maxFilesPerTrigger", 1).parquet(folder)
+            start(stream).awaitTermination()
+
+
+def test_windows_with_late_and_replayed_clicks(spark, tmp_path):
+    root = data_root("odd")
+    clicks = spark.read.parquet(f"{root}/page_clicks.parquet")
+    cuts = clicks.select(F.unix_micros("arrival_ts").alias("t")).approxQuantile("t", [0.3, 0.5, 0.8], 0.0)
+    at = F.unix_micros("arrival_ts")
+    bounds = [None, *cuts, None]
+    parts = [
+        clicks.where((F.lit(True) if lo is None else at >= lo) & (F.lit(True) if hi is None else at < hi))
+        for lo, hi in zip(bounds, bounds[1:])
+    ]
+    parts[2] = parts[2].unionByName(parts[0].limit(50))  # copies of clicks from before the restart
+    for name, slide, allowed, report, job in [
+        ("top", 5_000, 0, lambda c: windowed.top_items(c, "url"), windowed.sliding_top_urls),
+        ("urls", 10_000, 2_000, windowed.url_counts, windowed.url_window_count),
+    ]:
+        out = str(tmp_path / name)
+        _arrive(spark, out + "-in", parts, lambda s: start_counted_clicks(s, out, 10_000, slide, allowed))
+        assert _rows(report(stored_clicks(spark, out))) == _rows(job(spark, root))
+
+
+# Made-up clicks: a replay in each part, one across the restart, a null URL and one without a time.
+CLICKS = [
+    [(1, "a", "/x", 0), (1, "a", "/x", 0), (2, "b", None, 1)],
+    [(3, "a", "/y", 2_000), *[(k, "c", "/z", k) for k in range(10, 35)]],
+    [(1, "a", "/x", 0), (4, "a", "/y", None)],
+    [(5, "d", "/é", 5)],
+]
+
+
+def _parts(spark):
+    return [spark.createDataFrame(rows, "seq long, user_id string, url string, ts_ms long") for rows in CLICKS]
+
+
+def test_user_counts_hold_the_latest_value(spark, tmp_path):
+    out = str(tmp_path)
+    _arrive(spark, out + "/in", _parts(spark), lambda s: sinks.start_user_counts(s, out + "/store", out + "/ck"))
+    assert _rows(sinks.read_user_counts(spark, out + "/store")) == [("a", 3), ("b", 1), ("c", 25), ("d", 1)]
+
+
+def test_grouped_writes_miss_no_click(spark, tmp_path):
+    out, groups = str(tmp_path), []
+
+    def write(df, batch_id):
+        groups.extend((batch_id, [c["seq"] for c in r["clicks"]]) for r in df.collect())
+
+    _arrive(spark, out + "/in", _parts(spark), lambda s: sinks.start_grouped_writes(s, write, out + "/ck"))
+    assert max(len(seqs) for _, seqs in groups) <= 10
+    assert sorted(k for _, seqs in groups for k in seqs) == [1, 2, 3, 5, *range(10, 35)]
+
+
+def test_text_archive_has_one_line_per_click(spark, tmp_path):
+    out = str(tmp_path)
+    _arrive(spark, out + "/in", _parts(spark), lambda s: sinks.start_text_archive(s, out + "/text", out + "/ck", lines_per_file=7))
+    lines = [r["text"] for r in sinks.read_text_archive(spark, out + "/text").collect()]
+    assert len(lines) == 29
+    assert "Event{user='d', url='/é', timestamp=1970-01-01 00:00:00.005}" in lines
+    assert "Event{user='b', url='null', timestamp=1970-01-01 00:00:00.001}" in lines
