@@ -19,6 +19,9 @@ contiguous slices instead:
    earlier slices, so the carried table has at most ``n`` rows and is broadcast.
 5. Carried and local values are combined with plain column expressions.
 
+Rows of a key in time order need none of the first two steps: ``running_in_time`` cuts them
+by key and minute, and joins the carried values back on both.
+
 Every step is a built-in operator, so the plan stays in the JVM and in generated code.
 """
 
@@ -29,7 +32,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from eventide.operators.windows import floor_to
 from eventide.session import ensure_checkpoint_dir, slice_count
 
 SLICE = "_slice"
@@ -131,6 +136,39 @@ def slice_in_order(df: DataFrame, order: list[str], keys: list[str] | tuple[str,
     )
 
 
+def _within_slices(sliced: DataFrame, order: list[str], aggs: list[Running], keys: list[str], inclusive: bool) -> DataFrame:
+    """Running values that count only the rows of the row's own slice."""
+    frame_end = Window.currentRow if inclusive else -1
+    w = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    return sliced.select(
+        "*", F.count(F.lit(1)).over(w).alias(_FRAME), *[_local(a, w).alias(f"_local_{a.name}") for a in aggs]
+    )
+
+
+def _before_slices(sliced: DataFrame, order: list[str], aggs: list[Running], keys: list[str]) -> DataFrame:
+    """What the slices before it hand to each slice of a key, where there are any; columns start with ``_c_``."""
+    order_struct = F.struct(*[F.col(c) for c in order])
+    totals = sliced.groupBy(*keys, SLICE).agg(
+        F.count(F.lit(1)).alias("_tot_rows"), *[_total(a, order_struct).alias(f"_tot_{a.name}") for a in aggs]
+    )
+    w = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *keys, SLICE, F.sum("_tot_rows").over(w).alias(_PRIOR),
+        *[_carry(a, F.col(f"_tot_{a.name}"), w).alias(f"_carry_{a.name}") for a in aggs],
+    ).where(F.col(_PRIOR) > 0)
+    return carried.select(*[F.col(c).alias(f"_c_{c}") for c in carried.columns])
+
+
+def _combined(joined: DataFrame, columns: list[str], aggs: list[Running]) -> DataFrame:
+    return joined.select(
+        *columns,
+        *[
+            _combine(a, F.col(f"_c__carry_{a.name}"), F.col(f"_local_{a.name}"), F.col(f"_c_{_PRIOR}"), F.col(_FRAME)).alias(a.name)
+            for a in aggs
+        ],
+    )
+
+
 def running(
     df: DataFrame,
     order: list[str],
@@ -147,48 +185,59 @@ def running(
     keys = list(keys)
     n = slice_count(df.sparkSession, slices)
     sliced = slice_in_order(df, order, keys, n)
-
-    frame_end = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = sliced.repartitionById(n, SLICE).select(
-        "*",
-        F.count(F.lit(1)).over(local_w).alias(_FRAME),
-        *[_local(a, local_w).alias(f"_local_{a.name}") for a in aggs],
-    )
-
-    order_struct = F.struct(*[F.col(c) for c in order])
-    totals = sliced.groupBy(*keys, SLICE).agg(
-        F.count(F.lit(1)).alias("_tot_rows"),
-        *[_total(a, order_struct).alias(f"_tot_{a.name}") for a in aggs],
-    )
-    carry_w = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        *keys,
-        SLICE,
-        F.sum("_tot_rows").over(carry_w).alias(_PRIOR),
-        *[_carry(a, F.col(f"_tot_{a.name}"), carry_w).alias(f"_carry_{a.name}") for a in aggs],
-    ).where(F.col(_PRIOR) > 0)
+    local = _within_slices(sliced.repartitionById(n, SLICE), order, aggs, keys, inclusive)
     # Only the first key of a slice continues from earlier slices, so at most one carried
     # row per slice survives: this side holds at most n rows.
-    carried = carried.select(*[F.col(c).alias(f"_c_{c}") for c in carried.columns])
+    carried = _before_slices(sliced, order, aggs, keys)
     on = reduce(
         lambda a, b: a & b,
         [local[c].eqNullSafe(carried[f"_c_{c}"]) for c in [*keys, SLICE]],
     )
-    joined = local.join(F.broadcast(carried), on, "left")
-    return joined.select(
-        *df.columns,
-        *[
-            _combine(
-                a,
-                F.col(f"_c__carry_{a.name}"),
-                F.col(f"_local_{a.name}"),
-                F.col(f"_c_{_PRIOR}"),
-                F.col(_FRAME),
-            ).alias(a.name)
-            for a in aggs
-        ],
+    return _combined(local.join(F.broadcast(carried), on, "left"), df.columns, aggs)
+
+
+def running_in_time(
+    df: DataFrame,
+    order: list[str],
+    aggs: list[Running],
+    keys: list[str],
+    inclusive: bool = True,
+    slice_ms: int = 60_000,
+) -> DataFrame:
+    """``running`` for rows in time order: ``order`` starts with epoch milliseconds or a timestamp.
+
+    A slice is one key's rows of ``slice_ms``, so the cut needs no sampling and no checkpoint,
+    and a hot key spreads over as many tasks as it has slices. Keys and times must not be null.
+    """
+    at = F.col(order[0])
+    if isinstance(df.schema[order[0]].dataType, TimestampType):
+        at = F.unix_millis(at)
+    sliced = df.withColumn(SLICE, floor_to(at, slice_ms))
+    local = _within_slices(sliced, order, aggs, keys, inclusive)
+    carried = _before_slices(sliced, order, aggs, keys)
+    on = reduce(lambda a, b: a & b, [local[c] == carried[f"_c_{c}"] for c in [*keys, SLICE]])
+    return _combined(local.join(carried, on, "left"), df.columns, aggs)
+
+
+def rows_before(df: DataFrame, order: list[str], fields: list[str], k: int, keys: list[str], name: str, slice_ms: int = 60_000) -> DataFrame:
+    """Add ``name``: the ``fields`` of up to ``k`` rows just before each row of its key, oldest first.
+
+    Rows are cut as in ``running_in_time``. Each slice hands its last ``k`` rows on, and as no
+    slice is empty, the ``k`` slices before a slice hold all the rows it can need.
+    """
+    at = F.unix_millis(order[0]) if isinstance(df.schema[order[0]].dataType, TimestampType) else F.col(order[0])
+    by_order = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    row = F.struct(*order, F.struct(*fields).alias("_fields"))
+    local = df.withColumn(SLICE, floor_to(at, slice_ms)).select(
+        "*", F.collect_list(F.struct(*fields)).over(by_order.rowsBetween(-k, -1)).alias("_near"),
+        F.lead(F.lit(True), k).over(by_order).isNull().alias("_handed_on"),
     )
+    ends = local.where("_handed_on").groupBy(*keys, SLICE).agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    earlier = F.flatten(F.collect_list("_rows._fields").over(Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(-k, -1)))
+    carried = ends.select(*[F.col(c).alias(f"_c_{c}") for c in [*keys, SLICE]], earlier.alias("_far"))
+    on = reduce(lambda a, b: a & b, [local[c] == carried[f"_c_{c}"] for c in [*keys, SLICE]])
+    both = F.concat("_far", "_near")
+    return local.join(carried, on).select(*df.columns, F.slice(both, F.greatest(F.size(both) - k + 1, F.lit(1)), k).alias(name))
 
 
 def positions(df: DataFrame, order: list[str], keys: list[str] | tuple[str, ...] = (), name: str = "pos", slices: int | None = None) -> DataFrame:

@@ -8,9 +8,8 @@ restated as positions and counts in each key's order:
 * "the next B after A" is the B whose count of earlier B's equals A's count of earlier
   B's, which turns a search into an equi-join on ``(key, count)``.
 
-Positions and counts come from the balanced prefix scan in ``eventide.operators.ordered``,
-and lookbacks are equi-joins on ``(key, pos - k)``. Both keep a hot key spread over many
-tasks; nothing collects a key's rows into one place.
+Positions, counts and the rows just before a row come from ``eventide.operators.ordered``,
+which keeps a hot key spread over many tasks; nothing collects a key's rows into one place.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Running, running
+from eventide.operators.ordered import Running, running_in_time
 
 
 def runs_of(df: DataFrame, keys: list[str], order: list[str], cond: Column) -> DataFrame:
@@ -28,33 +27,9 @@ def runs_of(df: DataFrame, keys: list[str], order: list[str], cond: Column) -> D
     break the run.
     """
     flagged = df.withColumn("_hit", F.coalesce(cond, F.lit(False)))
-    with_pos = running(flagged, order, [Running("pos", "count")], keys=keys)
-    broke = running(
+    with_pos = running_in_time(flagged, order, [Running("pos", "count")], keys=keys)
+    broke = running_in_time(
         with_pos, order, [Running("_last_miss", "max", F.when(~F.col("_hit"), F.col("pos")))], keys=keys
     )
     run = F.when(F.col("_hit"), F.col("pos") - F.coalesce(F.col("_last_miss"), F.lit(0))).otherwise(F.lit(0))
     return broke.withColumn("run", run).drop("_hit", "_last_miss")
-
-
-def lookback(rows: DataFrame, keys: list[str], pos: str, k: int, cols: list[str], prefix: str) -> DataFrame:
-    """Attach columns of the row ``k`` positions earlier in the same key, as ``prefix + col``.
-
-    An equi-join on ``(keys, pos - k)``: each key's positions are unique, so the join is
-    one-to-one and spreads a hot key over all tasks.
-    """
-    other = rows.select(*keys, (F.col(pos) + F.lit(k)).alias(pos), *[F.col(c).alias(prefix + c) for c in cols])
-    return rows.join(other, [*keys, pos], "left")
-
-
-def next_match_join(
-    starts: DataFrame,
-    targets: DataFrame,
-    keys: list[str],
-    count_col: str,
-) -> DataFrame:
-    """Pair each start with the first target after it.
-
-    ``count_col`` on both sides is the number of targets strictly before the row; the
-    first target after a start is the one whose own count equals the start's.
-    """
-    return starts.join(targets, [*keys, count_col], "inner")

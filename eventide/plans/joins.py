@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Running, running
+from eventide.operators.ordered import Running, running_in_time
 from eventide.operators.windows import assign_windows
 from eventide.plans.sequences import order_paid_matches
 from eventide.sources.tables import actions, clicks, created_orders, table
@@ -216,7 +216,7 @@ def broadcast_rule_match(spark: SparkSession, root: str) -> DataFrame:
     the rules while they are small; the match is an equi-join on both actions, then a
     check that the rule was the one in force at the current action's time.
     """
-    rows = running(
+    rows = running_in_time(
         actions(spark, root),
         ["ts_ms", "seq"],
         [Running("_prev", "last", F.struct(F.col("seq").alias("seq"), F.col("action").alias("action")))],

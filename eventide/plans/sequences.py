@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Running, positions, running
-from eventide.operators.sequences import lookback, runs_of
+from eventide.operators.ordered import Running, rows_before, running_in_time
+from eventide.operators.sequences import runs_of
 from eventide.sources.tables import actions, logins, order_events
 
 ORDER = ["ts_ms", "seq"]
@@ -26,18 +26,18 @@ def _is_fail() -> F.Column:
 
 def _login_triples(spark: SparkSession, root: str) -> DataFrame:
     """Every login with the two logins before it, when all three are failures."""
-    rows = positions(logins(spark, root).withColumn("_fail", _is_fail()), ORDER, USER)
-    prev1 = lookback(rows, USER, "pos", 1, ["_fail", "seq", "ts_ms"], "p1_")
-    both = lookback(prev1, USER, "pos", 2, ["_fail", "seq", "ts_ms"], "p2_")
-    return both.where(F.col("_fail") & F.col("p1__fail") & F.col("p2__fail"))
+    rows = rows_before(logins(spark, root).withColumn("_fail", _is_fail()), ORDER, ["_fail", "seq", "ts_ms"], 2, USER, "_before")
+    return rows.where(F.col("_fail") & (F.size("_before") == 2) & F.forall("_before", lambda b: b["_fail"])).select(
+        "*", F.col("_before")[0].alias("_one"), F.col("_before")[1].alias("_two")
+    )
 
 
 def login_fail_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Three adjacent failed logins by one user, with all three times; matches overlap."""
     t = _login_triples(spark, root)
     return t.select(
-        "user_id", F.col("p2_seq").alias("first_seq"), F.col("p2_ts_ms").alias("first_ts_ms"),
-        F.col("p1_ts_ms").alias("second_ts_ms"), F.col("ts_ms").alias("third_ts_ms"),
+        "user_id", F.col("_one.seq").alias("first_seq"), F.col("_one.ts_ms").alias("first_ts_ms"),
+        F.col("_two.ts_ms").alias("second_ts_ms"), F.col("ts_ms").alias("third_ts_ms"),
     )
 
 
@@ -59,7 +59,7 @@ def login_fail_repeats(spark: SparkSession, root: str) -> DataFrame:
     t = _login_triples(spark, root)
     return t.select(
         "user_id", F.col("seq").alias("last_seq"),
-        F.array(F.col("p2_ts_ms"), F.col("p1_ts_ms"), F.col("ts_ms")).alias("fail_ts"),
+        F.array("_one.ts_ms", "_two.ts_ms", "ts_ms").alias("fail_ts"),
     )
 
 
@@ -118,11 +118,10 @@ SELECT user_id, s2 AS first_seq, seq AS last_seq FROM r WHERE f AND run >= 3 AND
 
 def quantified_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Three failures of a user with other logins allowed in between; matches overlap."""
-    fails = positions(logins(spark, root).where(_is_fail()), ORDER, USER, name="fpos")
-    nxt = fails.select(*USER, (F.col("fpos") - 1).alias("fpos"), F.col("ts_ms").alias("t2"))
-    nxt2 = fails.select(*USER, (F.col("fpos") - 2).alias("fpos"), F.col("ts_ms").alias("t3"))
-    out = fails.join(nxt, [*USER, "fpos"]).join(nxt2, [*USER, "fpos"])
-    return out.select("user_id", F.col("seq").alias("first_seq"), F.array("ts_ms", "t2", "t3").alias("fail_ts"))
+    rows = rows_before(logins(spark, root).where(_is_fail()), ORDER, ["seq", "ts_ms"], 2, USER, "_before")
+    return rows.where(F.size("_before") == 2).select(
+        "user_id", F.col("_before")[0]["seq"].alias("first_seq"), F.concat("_before.ts_ms", F.array("ts_ms")).alias("fail_ts")
+    )
 
 
 QUANTIFIED_SEQUENCE_SQL = """
@@ -143,13 +142,12 @@ def conditional_sequence(spark: SparkSession, root: str, min_fails: int = 3) ->
     """
     rel = logins(spark, root).where(F.col("event_type").isin(FAIL, "success"))
     rel = rel.withColumn("_f", F.col("event_type") == FAIL)
-    prev = positions(rel, ORDER, USER, name="rpos")
-    before = prev.select(*USER, (F.col("rpos") + 1).alias("rpos"), F.col("_f").alias("_pf"), F.col("ip").alias("_pip"))
-    rows = prev.join(before, [*USER, "rpos"], "left")
+    previous = [Running("_n", "count"), Running("_prev", "last", F.struct("_f", "ip"))]
+    rows = running_in_time(rel, ORDER, previous, USER, inclusive=False).withColumn("rpos", F.col("_n") + 1)
     in_run = F.col("_f") & F.col("ip").isNotNull()
-    cont = in_run & F.coalesce(F.col("_pf"), F.lit(False)) & (F.col("_pip") == F.col("ip"))
+    cont = in_run & F.coalesce(F.col("_prev._f"), F.lit(False)) & (F.col("_prev.ip") == F.col("ip"))
     marked = rows.withColumn("_in", in_run).withColumn("_start", in_run & ~F.coalesce(cont, F.lit(False)))
-    started = running(
+    started = running_in_time(
         marked.select("seq", "user_id", "ip", "ts_ms", "rpos", "_in", "_start"),
         ORDER, [Running("_run", "max", F.when(F.col("_start"), F.col("rpos")))], keys=USER,
     )
@@ -211,7 +209,7 @@ def negated_sequence(spark: SparkSession, root: str) -> DataFrame:
     logout is the logout with the same count of earlier logouts, and no pay lies between
     them exactly when both have the same count of earlier pays.
     """
-    rows = running(
+    rows = running_in_time(
         actions(spark, root),
         ORDER,
         [
@@ -239,7 +237,7 @@ WHERE i.action = 'login' AND o.action = 'logout'
 
 def _order_pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Creates and pays of each order with the number of pays strictly before them."""
-    rows = running(
+    rows = running_in_time(
         order_events(spark, root),
         ORDER,
         [Running("_pays", "sum", F.when(F.col("event_type") == "pay", F.lit(1)).otherwise(F.lit(0)))],

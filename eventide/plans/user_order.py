@@ -1,9 +1,8 @@
 """Per-user metrics over each user's clicks in event-time order ``(ts_ms, seq)``.
 
-Moving averages, count windows and sessions all depend on a click's position among the
-user's clicks. Positions and running sums come from the balanced prefix scan, and
-bounded lookbacks ("the click four places earlier") are equi-joins on
-``(user_id, position)``, which are one-to-one and spread a hot user over all tasks.
+Moving averages, count windows and sessions all depend on a click's place among the user's
+clicks. ``eventide.operators.ordered`` finds it in slices of a minute, so a hot user
+spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -11,35 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Running, running
+from eventide.operators.ordered import Running, rows_before, running_in_time
 from eventide.sources.tables import clicks
 
 ORDER = ["ts_ms", "seq"]
 USER = ["user_id"]
 
 
-def _positioned(spark: SparkSession, root: str, with_sum: bool = False) -> DataFrame:
-    base = clicks(spark, root, ["seq", "user_id", "ts_ms"])
-    aggs = [Running("pos", "count")]
-    if with_sum:
-        aggs.append(Running("_sum", "sum", F.col("ts_ms").cast("decimal(38,0)")))
-    return running(base, ORDER, aggs, keys=USER)
-
+def _positioned(spark: SparkSession, root: str) -> DataFrame:
+    return running_in_time(clicks(spark, root, ["seq", "user_id", "ts_ms"]), ORDER, [Running("pos", "count")], keys=USER)
 
-def moving_average(spark: SparkSession, root: str, rows_before: int = 3) -> DataFrame:
-    """Per click, the integer mean event time of it and up to ``rows_before`` clicks before.
 
-    The frame sum is the difference of two running sums, ``S(pos) - S(pos - n)``, where
-    ``S(pos - n)`` comes from an equi-join on (user, position).
-    """
-    n = rows_before + 1
-    rows = _positioned(spark, root, with_sum=True)
-    earlier = rows.select("user_id", (F.col("pos") + F.lit(n)).alias("pos"), F.col("_sum").alias("_sum_before"))
-    joined = rows.join(earlier, ["user_id", "pos"], "left")
-    frame_sum = F.col("_sum") - F.coalesce(F.col("_sum_before"), F.lit(0).cast("decimal(38,0)"))
-    frame_rows = F.least(F.col("pos"), F.lit(n))
-    joined = joined.withColumn("_fs", frame_sum).withColumn("_fr", frame_rows)
-    return joined.select("seq", "user_id", F.expr("CAST(_fs div _fr AS BIGINT)").alias("avg_ts_ms"))
+def moving_average(spark: SparkSession, root: str, before: int = 3) -> DataFrame:
+    """Per click, the integer mean event time of it and up to ``before`` clicks of the user before it."""
+    rows = rows_before(clicks(spark, root, ["seq", "user_id", "ts_ms"]), ORDER, ["ts_ms"], before, USER, "_before")
+    total = F.aggregate("_before.ts_ms", F.col("ts_ms").cast("decimal(38,0)"), lambda a, t: (a + t).cast("decimal(38,0)"))
+    rows = rows.select("seq", "user_id", total.alias("_sum"), (F.size("_before") + 1).alias("_n"))
+    return rows.select("seq", "user_id", F.expr("CAST(_sum div _n AS BIGINT)").alias("avg_ts_ms"))
 
 
 MOVING_AVERAGE_SQL = """
@@ -102,11 +89,11 @@ def session_count(spark: SparkSession, root: str, gap_ms: int = 10_000) -> DataF
     sessions are then an ordinary aggregation.
     """
     base = clicks(spark, root, ["seq", "user_id", "ts_ms"])
-    prev = running(base, ORDER, [Running("_prev", "last", F.col("ts_ms"))], keys=USER, inclusive=False)
+    prev = running_in_time(base, ORDER, [Running("_prev", "last", F.col("ts_ms"))], keys=USER, inclusive=False)
     marked = prev.withColumn(
         "_starts", F.col("_prev").isNull() | (F.col("ts_ms") - F.col("_prev") > F.lit(gap_ms))
     )
-    started = running(
+    started = running_in_time(
         marked.select("seq", "user_id", "ts_ms", "_starts"),
         ORDER, [Running("_session", "max", F.when(F.col("_starts"), F.col("ts_ms")))], keys=USER,
     )

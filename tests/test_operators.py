@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import register_string_hash, split_dropping_trailing, string_hash, utf16_length
 from eventide.operators.machine import run_machine
 from eventide.operators import windows
-from eventide.operators.ordered import Running, running
+from eventide.operators.ordered import Running, rows_before, running, running_in_time
 
 
 def _brute_running(rows, key, order):
@@ -50,6 +50,23 @@ def test_running_matches_sequential_model_with_a_hot_key(spark, slices):
         assert r["p"] == want[r["id"]][3]
 
 
+@pytest.mark.parametrize("slice_ms", [1, 7, 1000])
+def test_time_slices_match_sequential_model_with_a_hot_key(spark, slice_ms):
+    rng = random.Random(slice_ms)
+    # Made-up rows: key "hot" holds most of them, and matches reach over several slices.
+    rows = [(i, "hot" if rng.random() < 0.6 else f"k{rng.randint(0, 9)}", rng.randint(-50, 50), rng.randint(-9, 9)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, k string, t long, v long")
+    aggs = [Running("c", "count"), Running("m", "max", F.col("v")), Running("f", "first", F.col("v"))]
+    got = {r["id"]: (r["c"], r["m"], r["f"]) for r in running_in_time(df, ["t", "id"], aggs, ["k"], slice_ms=slice_ms).collect()}
+    want = _brute_running([dict(zip(("id", "k", "t", "v"), r)) for r in rows], "k", ["t", "id"])
+    assert got == {i: w[:3] for i, w in want.items()}
+    before = {r["id"]: [b["id"] for b in r["b"]] for r in rows_before(df, ["t", "id"], ["id"], 3, ["k"], "b", slice_ms).collect()}
+    for key in {r[1] for r in rows}:
+        ids = [r[0] for r in sorted(rows, key=lambda r: (r[2], r[0])) if r[1] == key]
+        for n, i in enumerate(ids):
+            assert before[i] == ids[max(0, n - 3) : n]
+
+
 def test_global_running_max_without_keys(spark):
     rows = [(i, (i * 37) % 101) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, v long")
