@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import Running, running_in_time
@@ -166,38 +166,38 @@ def _match_order(pdf: pd.DataFrame, wait_ms: int) -> pd.DataFrame:
 def reconcile_payments(spark: SparkSession, root: str, wait_ms: int = 5_000) -> DataFrame:
     """Match app payment reports with provider notices per order; report every record.
 
-    Orders with one record on each side, the common case, are settled with column
-    expressions. Orders with repeated records on either side need the greedy one-to-one
-    pairing (app records oldest first, each taking the first unused notice in time) and
-    go to a grouped pandas function; those groups hold one order's repeated reports.
+    Orders with at most one record on each side, the common case, are settled by one
+    aggregation. Orders with repeated records need the greedy one-to-one pairing (app
+    records oldest first, each taking the first unused notice in time) and go to a grouped
+    pandas function; those groups hold one order's repeated reports.
     """
     app, provider = _payments(spark, root)
     tagged = app.select("order_id", "channel", F.lit(None).cast("string").alias("status"), "ts_ms", F.lit(0).alias("_side")).unionByName(
         provider.select("order_id", "channel", "status", "ts_ms", F.lit(1).alias("_side"))
     )
-    sizes = tagged.groupBy("order_id").agg(
-        F.count(F.when(F.col("_side") == 0, 1)).alias("_na"), F.count(F.when(F.col("_side") == 1, 1)).alias("_np")
+    is_app, is_notice = F.col("_side") == 0, F.col("_side") == 1
+    orders = tagged.groupBy("order_id").agg(
+        F.greatest(F.count(F.when(is_app, 1)), F.count(F.when(is_notice, 1))).alias("_most"),
+        F.min(F.when(is_app, F.col("ts_ms"))).alias("_app"),
+        F.min(F.when(is_notice, F.col("ts_ms"))).alias("_notice"),
+        F.max("status").alias("_status"),
     )
-    sized = tagged.join(sizes, "order_id")
-    simple = sized.where((F.col("_na") <= 1) & (F.col("_np") <= 1))
-    a = simple.where(F.col("_side") == 0).select("order_id", F.col("ts_ms").alias("app_ts_ms"))
-    p = simple.where(F.col("_side") == 1).select(
-        "order_id", F.col("ts_ms").alias("provider_ts_ms"), F.col("status").alias("provider_status")
-    )
-    both = a.join(p, "order_id", "full_outer")
-    fits = (F.col("provider_ts_ms") - F.col("app_ts_ms")).between(0, wait_ms)
-    matched = both.where(fits).select("order_id", F.lit("matched").alias("status"), "app_ts_ms", "provider_ts_ms", "provider_status")
-    app_only = both.where(F.col("app_ts_ms").isNotNull() & ~F.coalesce(fits, F.lit(False))).select(
-        "order_id", F.lit("app_only").alias("status"), "app_ts_ms",
-        F.lit(None).cast("bigint").alias("provider_ts_ms"), F.lit(None).cast("string").alias("provider_status"),
-    )
-    prov_only = both.where(F.col("provider_ts_ms").isNotNull() & ~F.coalesce(fits, F.lit(False))).select(
-        "order_id", F.lit("provider_only").alias("status"), F.lit(None).cast("bigint").alias("app_ts_ms"),
-        "provider_ts_ms", "provider_status",
+
+    def result(status: str, *values: Column) -> Column:
+        names = ("app_ts_ms", "provider_ts_ms", "provider_status")
+        return F.struct(F.lit(status).alias("status"), *[v.alias(n) for n, v in zip(names, values, strict=True)])
+
+    no_time, no_status = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    matched = F.array(result("matched", F.col("_app"), F.col("_notice"), F.col("_status")))
+    apart = F.array(
+        F.when(F.col("_app").isNotNull(), result("app_only", F.col("_app"), no_time, no_status)),
+        F.when(F.col("_notice").isNotNull(), result("provider_only", no_time, F.col("_notice"), F.col("_status"))),
     )
-    repeated = sized.where((F.col("_na") > 1) | (F.col("_np") > 1)).select("order_id", "channel", "status", "ts_ms", "_side")
+    in_time = (F.col("_notice") - F.col("_app")).between(0, wait_ms)
+    single = orders.where(F.col("_most") == 1).select("order_id", F.inline(F.array_compact(F.when(in_time, matched).otherwise(apart))))
+    repeated = tagged.join(orders.where(F.col("_most") > 1).select("order_id"), "order_id", "left_semi")
     greedy = repeated.groupBy("order_id").applyInPandas(lambda pdf: _match_order(pdf, wait_ms), RECONCILE_SCHEMA)
-    return matched.unionByName(app_only).unionByName(prov_only).unionByName(greedy)
+    return single.unionByName(greedy)
 
 
 def _rules_in_force(rules: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ These are narrow transformations: no shuffle except where a job is about placeme
 
 from __future__ import annotations
 
+import logging
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from eventide.functions.text import (
     register_string_hash,
     utf16_length,
 )
+from eventide.session import work_dir
 from eventide.sources.tables import clicks, table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -119,15 +122,26 @@ UNION ALL SELECT seq, CASE WHEN user_id = 'svc_probe' THEN 2 WHEN user_id = 'u00
 """
 
 
-def split_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Route each click to one output: ``probe``, ``search`` or ``main`` (first match wins)."""
-    rows = _pages(spark, root, ["seq", "user_id", "url"])
+def with_route(clicks: DataFrame) -> DataFrame:
+    """Add each click's ``route``: ``probe``, ``search`` or ``main`` (first match wins)."""
     route = (
         F.when(F.col("user_id") == PROBE_USER, F.lit("probe"))
         .when(F.coalesce(F.col("url").startswith("/search"), F.lit(False)), F.lit("search"))
         .otherwise(F.lit("main"))
     )
-    return rows.withColumn("route", route)
+    return clicks.withColumn("route", route)
+
+
+def write_routes(routed: DataFrame, path: str) -> None:
+    """Deliver each route as its own output folder (``route=<name>``) in one pass."""
+    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+
+
+def split_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver every click to exactly one of three outputs, and return what these hold."""
+    path = work_dir(spark, "click-routes")
+    write_routes(with_route(_pages(spark, root, ["seq", "user_id", "url"])), path)
+    return spark.read.parquet(path).select("seq", "user_id", "url", "route")
 
 
 SPLIT_STREAM_SQL = """
@@ -137,11 +151,6 @@ FROM page_clicks
 """
 
 
-def write_routes(routed: DataFrame, path: str) -> None:
-    """Deliver each route as its own output folder (``route=<name>``) in one pass."""
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
-
-
 def rebalance_events(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     """Spread rows evenly over ``n`` partitions whatever the skew of users.
 
@@ -292,26 +301,46 @@ def udtf_split_url(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT c.seq, p.pos, p.part, p.len FROM url_clicks AS c, LATERAL {name}(c.url) AS p")
 
 
-def partition_lifecycle_map(spark: SparkSession, root: str) -> DataFrame:
-    """Each click's URL length (UTF-16 units), with per-task set-up and tear-down.
+def map_with_resource(
+    df: DataFrame,
+    set_up: Callable[[int], Any],
+    work: Callable[[Any, pd.DataFrame], pd.DataFrame],
+    tear_down: Callable[[Any], None],
+    schema: str,
+) -> DataFrame:
+    """Map batches of rows with a resource that each task opens once, such as a connection.
 
-    The per-task resource (here a small lookup of the task's index) is created once
-    before a task's first batch and released in ``finally``, also when the task fails.
+    ``set_up`` gets the task's index and runs before the task's first batch; ``tear_down``
+    runs after its last one, also when ``work`` fails.
     """
-    rows = _pages(spark, root, ["seq", "url"])
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        context = TaskContext.get()
-        task_index = context.partitionId() if context is not None else -1
+        resource = set_up(TaskContext.get().partitionId())
         try:
-            for pdf in batches:
-                lengths = pdf["url"].map(lambda u: None if u is None else len(u.encode("utf-16-le")) // 2)
-                yield pd.DataFrame(
-                    {"seq": pdf["seq"], "url_len": lengths.astype("Int32"), "task_index": task_index}
-                )
+            for batch in batches:
+                yield work(resource, batch)
         finally:
-            task_index = None
+            tear_down(resource)
+
+    return df.mapInPandas(per_task, schema)
+
 
-    return rows.mapInPandas(per_task, "seq bigint, url_len int, task_index int")
+class TaskLog:
+    """Logs when a task starts and how many rows it has handled at its end."""
+
+    def __init__(self, index: int):
+        self.index, self.rows = index, 0
+        logging.getLogger("eventide").info("task %d starts", index)
+
+    def stamp(self, batch: pd.DataFrame) -> pd.DataFrame:
+        self.rows += len(batch)
+        return batch.assign(task_index=self.index)
+
+    def close(self) -> None:
+        logging.getLogger("eventide").info("task %d ends after %d rows", self.index, self.rows)
+
+
+def partition_lifecycle_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each click's URL length (UTF-16 units) and the task that handled it, with a log per task."""
+    rows = _pages(spark, root, ["seq", "url"]).select("seq", utf16_length("url").cast("int").alias("url_len"))
+    return map_with_resource(rows, TaskLog, TaskLog.stamp, TaskLog.close, "seq bigint, url_len int, task_index int")

@@ -41,7 +41,13 @@ def tokens(lines: DataFrame) -> DataFrame:
 
 def word_counts(lines: DataFrame) -> DataFrame:
     """How often each token occurs over all lines (partial counts per task, then merged)."""
-    return tokens(lines).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
+    words = lines.select(F.explode(split_dropping_trailing("value", " ")).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def count_words_in_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts over all lines of the text files at ``path``; large files are split between tasks."""
+    return word_counts(spark.read.option("lineSep", "\n").text(path))
 
 
 def running_word_counts(lines: DataFrame) -> DataFrame:
@@ -65,11 +71,6 @@ def tokenize_text(spark: SparkSession, root: str) -> DataFrame:
     return tokens(_lines(spark, root))
 
 
-def batch_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Word counts over all note lines, as a batch job."""
-    return word_counts(_lines(spark, root))
-
-
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """The per-word running count after every word, the trace a streaming count emits."""
     return running_word_counts(_lines(spark, root))
@@ -83,8 +84,6 @@ t AS (SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS pos, parts[i] AS toke
 
 TOKENIZE_TEXT_SQL = f"WITH {_TOKENS_CTE} SELECT file_name, line_no, pos, token FROM t"
 
-BATCH_WORD_COUNT_SQL = f"WITH {_TOKENS_CTE} SELECT token AS word, count(*) AS cnt FROM t GROUP BY 1"
-
 STREAMING_WORD_COUNT_SQL = f"""
 WITH {_TOKENS_CTE}
 SELECT file_name, line_no, pos, token AS word,
