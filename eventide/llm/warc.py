@@ -173,7 +173,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     parts = marked.select("file", "split", "nth", "at", owner.alias("owner")).where("not owner.whole")
     broken = work_dir(spark, "archive-parts")
     parts.select("file", "split", "nth", "at", F.col("owner.at").alias("record")).write.parquet(broken)
-    records = marked.where("true and whole").select(*FIELD_NAMES)
+    records = marked.where(F.col("true") & F.col("whole")).select(*FIELD_NAMES)
     if spark.read.parquet(broken).isEmpty():
         return records
     numbered = chunks.mapInArrow(_numbered, "file string, split long, nth long, value binary")
