@@ -100,6 +100,19 @@ def test_packing_keeps_whole_documents_and_conflicts_apart(docs, none):
     assert pack_documents(none).isEmpty()
 
 
+def test_packed_sequences_hold_each_row_once_despite_null_and_repeated_ids(spark, none):
+    large = 2**60 + 1
+    rows = [(None, "no id", "a"), (None, "no id", "a"), (None, "other", None), (large, "b" * 25, "b"), *[(5, "copy", "c")] * 6]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    packed = packed_sequences(docs, capacity=20, separator="|").collect()
+    assert all(r["n_chars"] == len(r["text"]) <= 20 for r in packed)
+    assert Counter(i for r in packed for i in r["doc_ids"]) == {None: 3, large: 2, 5: 6}
+    text = "".join(r["text"] for r in packed)
+    assert [text.count(t) for t in ("no id|", "other|", "copy|", "b")] == [2, 1, 6, 25]
+    assert Counter(r["doc_id"] for r in pack_documents(docs, capacity=20).collect()) == {None: 3, large: 2, 5: 6}
+    assert packed_sequences(none).isEmpty()
+
+
 def test_edited_benchmark_items_are_found(spark, docs, none):
     item = " ".join(BASE.split()[20:60])
     edited = item[:50] + "#" + item[51:90] + item[91:]
