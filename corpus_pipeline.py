@@ -13,6 +13,7 @@ from eventide.llm.decontaminate import benchmark_passages
 from eventide.llm.near_duplicates import near_duplicate_groups
 from eventide.llm.packing import packed_sequences
 from eventide.llm.quality_rules import passing_documents
+from eventide.llm.rows import numbered_rows
 from eventide.llm.toxicity import fit_toxicity, held_out, without_toxic
 from eventide.session import work_dir
 
@@ -29,9 +30,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, the one with the smallest ``doc_id``.
+
+    Rows are told apart by number, so copies with the same id or none are dropped too. A
+    row without an id stays only where no row of its group has one.
+    """
+    rows = numbered_rows(docs)
+    groups = near_duplicate_groups(rows.select("row", "doc.text"), doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
+    members = groups.join(rows.select("row", "doc.doc_id"), "row")
+    firsts = members.groupBy("component_id").agg(F.min(order)["row"].alias("first"), F.count("*").alias("n")).where("n > 1")
+    dropped = groups.join(firsts, "component_id").where("row != first").select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
