@@ -45,9 +45,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    found = benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item, whether or not they have an id."""
+    rows = numbered_rows(docs)
+    passages = benchmark_passages(rows.select("row", "doc.text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), doc_id="row")
+    found = passages.select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(found, "row", "left_anti").select("doc.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,3 +22,10 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     found = Counter((r["doc_id"], (r["text"] or "").split(" ")[0]) for r in kept.collect())
     assert found == Counter([(3, "word0"), (None, "other0"), (5, "third0"), (5, "unlike"), (None, ""), (8, "")])
     assert corpus_pipeline.near_duplicates(spark, docs.limit(0), "").isEmpty()
+
+
+def test_documents_with_benchmark_items_go_also_without_an_id(spark, tmp_path):
+    spark.createDataFrame([(1, OTHER)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"before {OTHER} after", "a"), (None, LONG, "a"), (4, OTHER, "a"), (4, THIRD, "a"), (None, None, "a")]
+    kept = corpus_pipeline.decontamination(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(None, LONG), (4, THIRD), (None, None)])
