@@ -47,8 +47,9 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     one = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    start = len(one) if len(one) < size else 0
     size = min(size, len(one))
-    runs = np.full(len(one) - size + 1, len(one) if len(one) == size else 0, np.uint64)
+    runs = np.full(len(one) - size + 1, start, np.uint64)
     for k in range(size):
         runs = (runs ^ one[k : len(one) - size + 1 + k]) * _STEP[0]
         runs ^= runs >> np.uint64(29)

@@ -30,6 +30,7 @@ BASE = _text(120)
 TEXTS = [
     None, "", " \t\n", "one two", "One\ttwo", "é É", BASE, BASE.upper(), BASE + " more", BASE.replace("w1 ", "x "), _text(3000),
     "again and again and again and again and again " * 20, "a line here\n" * 30, *[_text(60) for _ in range(20)],
+    "a a a", "a a a a", "a a",
 ]
 ROWS = [(k, t, None if k % 7 == 0 else f"s{k % 3}", "x", 5, k) for k, t in enumerate(TEXTS)]
 
