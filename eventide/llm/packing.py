@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.near_duplicates import near_duplicate_groups
 from eventide.llm.rows import numbered_rows
 from eventide.session import ensure_checkpoint_dir
 
@@ -110,6 +111,19 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, size: Column | None =
     return _placed(docs, F.monotonically_increasing_id(), capacity, size, duplicates).drop("row")
 
 
+def pack_apart(docs: DataFrame, capacity: int = 8192) -> DataFrame:
+    """The places of ``pack_documents`` with no two near-duplicates in a sequence.
+
+    Texts without words have no near-duplicates; equal ones are kept apart.
+    """
+    rows = numbered_rows(docs)
+    plain = F.coalesce("doc.text", F.lit(""))
+    sizes = rows.select("row", "doc.doc_id", "doc.source", (F.length(plain) + 1).alias("size"), F.xxhash64(plain).alias("equal"))
+    near = near_duplicate_groups(rows.select("row", "doc.text"), doc_id="row").withColumnRenamed("doc_id", "row")
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("equal"))
+    return _placed(sizes.join(near, "row"), F.col("row"), capacity, F.col("size"), group).drop("row")
+
+
 def packed_sequences(docs: DataFrame, capacity: int = 8192, separator: str = "\x1e") -> DataFrame:
     """``sequence_id, n_chars, doc_ids, text``: the packed training sequences themselves.
 
@@ -127,5 +141,5 @@ def packed_sequences(docs: DataFrame, capacity: int = 8192, separator: str = "\x
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document in training sequences of 8192 characters."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source"))
+    """The place of every document in training sequences of 8192 characters, near-duplicates apart."""
+    return pack_apart(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source"))

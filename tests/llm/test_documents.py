@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventide.llm.decontaminate import benchmark_passages, best_end
 from eventide.llm.huffman import LONGEST, Code, code_lengths
 from eventide.llm.near_duplicates import near_duplicate_groups, words_of
-from eventide.llm.packing import pack_documents, packed_sequences
+from eventide.llm.packing import pack_apart, pack_documents, packed_sequences
 from eventide.llm.quality_rules import judged_documents, passing_documents
 from eventide.llm.sharding import shard_documents
 from eventide.llm.token_files import read_token_files, write_token_files
@@ -114,6 +114,17 @@ def test_packed_sequences_hold_each_row_once_despite_null_and_repeated_ids(spark
     assert packed_sequences(none).isEmpty()
 
 
+def test_near_copies_from_different_sources_are_packed_apart(spark, docs, none):
+    rows = [(k, f"{BASE} {k}", f"s{k}") for k in range(6)] + [(None, BASE, "x"), (7, None, "y"), (8, "", "z"), (9, _text(50), "v")]
+    near = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    places = pack_apart(near, capacity=8192).collect()
+    assert Counter(r["doc_id"] for r in places) == Counter(r[0] for r in rows)
+    assert len({r["sequence_id"] for r in places if r["doc_id"] is None or r["doc_id"] < 6}) == 7
+    assert len({r["sequence_id"] for r in places if r["doc_id"] in (7, 8)}) == 2
+    assert len({r["sequence_id"] for r in places}) == 7
+    assert pack_apart(none).isEmpty()
+
+
 def test_edited_benchmark_items_are_found(spark, docs, none):
     item = " ".join(BASE.split()[20:60])
     edited = item[:50] + "#" + item[51:90] + item[91:]
