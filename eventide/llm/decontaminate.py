@@ -94,9 +94,13 @@ class ItemFinder:
 
 def _found(items, error_rate: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ItemFinder(items.value, error_rate)
+        ids = [i for i, _ in items.value]
+        finder = ItemFinder({k: t for k, (_, t) in enumerate(items.value)}, error_rate)
         for batch in batches:
-            rows = [(i.as_py(), *hit) for i, t in zip(batch["doc_id"], batch["plain"], strict=True) for hit in finder.find(t.as_py())]
+            rows = [
+                (i.as_py(), ids[item], *place)
+                for i, t in zip(batch["doc_id"], batch["plain"], strict=True) for item, *place in finder.find(t.as_py())
+            ]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("doc_id", "item_id", "errors", "start", "end"), r, strict=True)) for r in rows],
                 pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("errors", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]),
@@ -110,22 +114,23 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, error_rate: float
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored;
     ``start`` and ``end`` count characters of the text without them. Each document and item
-    has one row, for the occurrence with the fewest errors. Null and empty texts, and items
-    without letters or digits, match nothing. Items are searched for in passes of bounded
-    size, so the benchmark may grow.
+    has one row, for the occurrence with the fewest errors. Different texts under the same
+    ``item_id``, or under none, are items of their own; repeated ones count once. Null and
+    empty texts, and items without letters or digits, match nothing. Items are searched for
+    in passes of bounded size, so the benchmark may grow.
     """
     spark = docs.sparkSession
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), plain_text(F.col(text)).alias("plain"))
-    passes: list[dict[int, str]] = [{}]
+    passes: list[list[tuple[int | None, str]]] = [[]]
     hits, chars = [], 0
     schema = "doc_id long, item_id long, errors int, start int, end int"
     search = lambda items: plain.mapInArrow(_found(spark.sparkContext.broadcast(items), error_rate), schema)
-    for row in benchmark.select("item_id", plain_text(F.col("text")).alias("plain")).where("item_id is not null").toLocalIterator():
+    for row in benchmark.select("item_id", plain_text(F.col("text")).alias("plain")).distinct().toLocalIterator():
         if chars > PASS_CHARS:
             hits.append(search(passes[-1]))
-            passes.append({})
+            passes.append([])
             chars = 0
-        passes[-1][row["item_id"]] = row["plain"]
+        passes[-1].append((row["item_id"], row["plain"]))
         chars += len(row["plain"])
     hits.append(search(passes[-1]))
     found = hits[0]

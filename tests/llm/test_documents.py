@@ -132,6 +132,10 @@ def test_edited_benchmark_items_are_found(spark, docs, none):
     more = docs.union(spark.createDataFrame([(99, f"before {edited} after", None, "", 0, 0)], SCHEMA))
     found = {(r["doc_id"], r["item_id"]) for r in benchmark_passages(more, bench).collect()}
     assert found == {(6, 1), (7, 1), (8, 1), (9, 1), (99, 1)} or found == {(6, 1), (7, 1), (8, 1), (99, 1)}
+    # Made-up items that share an id or have none.
+    shared = [(1, BASE[:150]), (1, BASE[200:350]), (1, BASE[200:350]), (None, BASE[100:250]), (None, None)]
+    rows = benchmark_passages(docs.where("doc_id = 6").limit(1), spark.createDataFrame(shared, "item_id long, text string")).collect()
+    assert sorted((r["item_id"] or 0, r["start"] // 50) for r in rows) == [(0, 2), (1, 0), (1, 4)]
     assert benchmark_passages(none, bench).isEmpty() and benchmark_passages(docs, bench.limit(0)).isEmpty()
 
 
