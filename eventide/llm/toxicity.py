@@ -1,17 +1,18 @@
 """Toxicity of documents by a weighted lexicon.
 
 Text is folded first: case, accents, look-alike letters of other alphabets, digits and
-signs that stand for letters. One Aho-Corasick pass then finds all lexicon words. Their
-weights, less those inside harmless phrases, are set against the length of the text.
-The lexicon and its weights are learned from labelled documents.
+signs that stand for letters. One Aho-Corasick pass then finds all lexicon words. The
+weights of those outside harmless phrases are set against the length of the text.
+The lexicon, its weights and the phrases are learned from labelled documents.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -29,8 +30,6 @@ LOOK_ALIKES = {
 }
 #: Signs read as a letter only between letters.
 SIGNS = {"$": "s", "@": "a", "!": "i", "|": "i"}
-#: Phrases in which a lexicon word is harmless.
-HARMLESS = ("trash can", "trash bin", "clown fish", "stupid simple", "worthless check")
 
 _SIGN = re.compile(r"(?<=\w)[$@!|](?=\w)")
 
@@ -57,39 +56,58 @@ def folded(text: str | None) -> str:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Folded words with weights, and the logistic curve over (sum of weights, weight by length)."""
+    """Folded words with weights, the logistic curve over (sum of weights, weight by length), and phrases of folded words in which a word does not count."""
 
     weights: dict[str, float]
     curve: tuple[float, float, float]
-    harmless: tuple[str, ...] = HARMLESS
+    harmless: tuple[str, ...] = ()
 
     def finder(self) -> ahocorasick.Automaton:
         finder = ahocorasick.Automaton()
         for word, weight in self.weights.items():
-            finder.add_word(f" {word} ", (word, weight))
+            finder.add_word(f" {word} ", (word, weight, ()))
         for phrase in self.harmless:
-            words = folded(phrase).split()
-            inside = max((self.weights.get(w, 0.0) for w in words), default=0.0)
-            finder.add_word(f" {' '.join(words)} ", (" ".join(words), -inside))
+            words = phrase.split()
+            # How far before the phrase's end each of its lexicon words ends.
+            ends = tuple(sum(len(w) + 1 for w in words[k + 1 :]) for k, word in enumerate(words) if word in self.weights)
+            finder.add_word(f" {phrase} ", (phrase, 0.0, ends))
         finder.make_automaton()
         return finder
 
 
 def _evidence(finder: ahocorasick.Automaton, text: str | None) -> tuple[float, float]:
-    """Sum of the weights found, each word counted up to three times, and that sum against length."""
+    """Sum of the weights found, each repeat of a word adding less, and that sum against length."""
     plain = folded(text)
-    found = Counter(hit for _, hit in finder.iter(plain)) if len(finder) else {}
-    total = max(0.0, sum(weight * min(times, 3) for (_, weight), times in found.items()))
+    hits = [(end, *hit) for end, hit in finder.iter(plain)] if len(finder) else []
+    harmless = {end - back for end, _, _, ends in hits for back in ends}
+    found = Counter((word, weight) for end, word, weight, ends in hits if not ends and end not in harmless)
+    total = sum(weight * (1 + math.log(times)) for (_, weight), times in found.items())
     return total, total / (1 + plain.count(" ") / 100) ** 0.5
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = (Counter(), Counter())
-    for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            counts[toxic].update(set(folded(text).split()))
-    words = list(counts[0].keys() | counts[1].keys())
-    yield pd.DataFrame({"word": words, "clean": [counts[0][w] for w in words], "toxic": [counts[1][w] for w in words]})
+def _in_documents(found: Callable[[str], set[str]]):
+    """In how many clean and toxic documents each string is that ``found`` returns."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = (Counter(), Counter())
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+                counts[toxic].update(found(folded(text)))
+        words = list(counts[0].keys() | counts[1].keys())
+        if words:
+            yield pd.DataFrame({"word": words, "clean": [counts[0][w] for w in words], "toxic": [counts[1][w] for w in words]})
+
+    return run
+
+
+def _phrases_around(lexicon: Container[str]) -> Callable[[str], set[str]]:
+    """The lexicon words of a folded text with the word before or after them."""
+
+    def run(plain: str) -> set[str]:
+        words = plain.split()
+        return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in lexicon or b in lexicon}
+
+    return run
 
 
 def _evidence_of(model: ToxicityModel, column: str):
@@ -112,14 +130,16 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(w)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, lexicon_words: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) -> ToxicityModel:
     """Learn a model from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     At most ``fit_rows`` labelled documents are used, drawn by a hash of their id. A word
     enters the lexicon if toxic documents hold it so much more often than clean ones that
-    chance would not do so for one word of the whole vocabulary; at most ``lexicon_words``
-    of them, strongest first. Labels that are null are ignored. Without toxic labels the
-    lexicon is empty and every score is the share of toxic labels.
+    chance would not do so for one word of the whole vocabulary. A lexicon word with the
+    word next to it is a harmless phrase if documents that hold it are far more likely to
+    have been drawn from all documents than from those with the lexicon word. Labels that
+    are null are ignored. Without toxic labels the lexicon is empty and every score is the
+    share of toxic labels.
     """
     drawn = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = drawn.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
@@ -127,18 +147,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, lex
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     share = (toxic + 1) / (clean + toxic + 2)
-    counted = rows.select("text", "toxic").mapInPandas(_word_counts, "word string, clean long, toxic long")
-    counted = counted.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).persist()
+    in_documents = lambda found: (
+        rows.select("text", "toxic").mapInPandas(_in_documents(found), "word string, clean long, toxic long")
+        .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    )
+    counted = in_documents(lambda plain: set(plain.split())).persist()
     rate = (F.col("toxic") + share) / (F.col("toxic") + F.col("clean") + 1)
     surprise = F.col("toxic") * F.log(rate / share) + F.col("clean") * F.log((1 - rate) / (1 - share))
     found = counted.where(F.col("toxic") > 1).select("word", surprise.alias("surprise"), F.log(rate / (1 - rate) * ((1 - share) / share)).alias("weight"))
-    found = found.where((F.col("surprise") > F.lit(float(np.log(max(2, counted.count()))))) & (F.col("weight") > 1))
-    weights = {r["word"]: r["weight"] for r in found.orderBy(F.desc("surprise"), "word").limit(lexicon_words).collect()}
-    seen = rows.select(F.col("toxic").alias("label"), "text").mapInPandas(_evidence_of(ToxicityModel(weights, (0, 0, 0)), "label"), "label int, total double, rate double")
+    by_chance = float(np.log(max(2, counted.count())))
+    weights = {r["word"]: r["weight"] for r in found.where((F.col("surprise") > by_chance) & (F.col("weight") > 1)).collect()}
+
+    harmless = []
+    for r in in_documents(_phrases_around(weights.keys())).where("clean > 1 and clean > toxic").collect() if weights else ():
+        odds = share / (1 - share) * math.exp(min(weights[w] for w in r["word"].split() if w in weights))
+        if r["clean"] * math.log((1 - share) * (1 + odds)) + r["toxic"] * math.log(share * (1 + odds) / odds) > by_chance:
+            harmless.append(r["word"])
+    harmless = tuple(sorted(harmless))
+
+    known = ToxicityModel(weights, (0, 0, 0), harmless)
+    seen = rows.select(F.col("toxic").alias("label"), "text").mapInPandas(_evidence_of(known, "label"), "label int, total double, rate double")
     table = np.array([tuple(r) for r in seen.collect()], float).reshape(-1, 3)
     rows.unpersist()
     counted.unpersist()
-    return ToxicityModel(weights, _logistic(table[:, 1:], table[:, 0]))
+    return ToxicityModel(weights, _logistic(table[:, 1:], table[:, 0]), harmless)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, row: str = "doc_id", text: str = "text") -> DataFrame:

@@ -194,3 +194,21 @@ def test_toxicity_learns_words_and_sees_through_disguise(spark, none):
     assert {r["doc_id"]: r["score"] >= 0.5 for r in toxicity_scores(odd, model).collect()} == {1: True, 2: True, 3: False, 4: False, 5: False}
     assert sorted(r["doc_id"] for r in without_toxic(odd, model).collect()) == [3, 4, 5]
     assert without_toxic(none, model).isEmpty() and folded(None) == "  "
+
+
+def test_toxicity_from_tasks_without_rows(spark):
+    # Made-up insult and labels for the test; most tasks have no labelled row.
+    df = spark.createDataFrame([(k, "grobnik" if k % 2 else "friend") for k in range(40)] + [(None, None)], "doc_id long, text string").repartition(60)
+    model = fit_toxicity(df, df.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    assert {r["doc_id"]: r["score"] >= 0.5 for r in toxicity_scores(df, model).collect()} == {None: False, **{k: k % 2 == 1 for k in range(40)}}
+
+
+def test_words_in_harmless_phrases_do_not_count(spark):
+    # Made-up insult and labels: "wobbler" is an insult unless "pocket" stands before it.
+    texts = [(k, f"{_text(20)} {('you', 'pocket')[k % 2]} wobbler {_text(20)}" if k % 10 < 4 else _text(40)) for k in range(1000)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    model = fit_toxicity(df, df.select("doc_id", ((F.col("doc_id") % 10 < 4) & (F.col("doc_id") % 2 == 0)).cast("int").alias("toxic")))
+    assert model.harmless == (folded("pocket wobbler").strip(),)
+    odd = [(1, "you wobbler"), (2, "a pocket wobbler"), (3, "you wobbler" + ", a pocket wobbler" * 5), (4, "pocket wobbler pocket wobbler")]
+    scores = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity_scores(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()}
+    assert scores == {1: True, 2: False, 3: True, 4: False}
