@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than chance would have it.
 
-Two passes read the texts. The first counts words, and word pairs in a table of fixed size
-that never counts a pair too low. The second takes the words from each position on, up to
-the first pair that is too rare for a phrase, and adds up equal runs. All runs are then dealt
+Two passes read the texts. The first counts words, and two and three words in a row in a table
+of fixed size that never counts them too low. The second takes the words from each position
+on, up to where two or three in a row are too rare for a phrase, and adds up equal runs. All runs are then dealt
 out in word order, so that those with the same leading words come together, also where
 they are too many for one task. There a multikey quicksort splits them three ways by one
 word after another: the size of an equal part is the count of a phrase, and parts that are
@@ -24,7 +24,7 @@ from eventide.session import work_dir
 
 #: Marks that end a piece of text; no phrase reaches across them.
 MARKS = b".,;:!?\n\x0b\x0c\r"
-#: Cells of the table of pair counts, and how many of them travel in one row.
+#: Cells of the table for two words in a row, and as many for three; and how many of them travel in one row.
 CELLS, CHUNK = 1 << 24, 1 << 14
 #: Bytes of text handled at once, different words a task keeps, and runs that one task sorts.
 PORTION_BYTES, KEPT_WORDS, SORTED_RUNS = 1 << 23, 1_000_000, 500_000
@@ -50,13 +50,18 @@ class _Words(dict):
         return number
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts, and the cell of the pair that each word forms with the next; -1 for none."""
+        """Word numbers of all texts; and the cells of the two and the three words that begin at each, -1 for none."""
         words = b".".join(texts).lower().translate(_TO_BREAK).replace(b".", b" . ").split()
         words.append(b".")
         ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         prints = np.array(self.prints, np.uint64)[ids]
-        mixed = ((prints[:-1] * _MIX) ^ (prints[1:] >> np.uint64(7))) * _MIX
-        return ids, np.where((ids[:-1] > 0) & (ids[1:] > 0), (mixed >> np.uint64(32)).astype(np.int64) % CELLS, -1)
+        inside = ids > 0
+        pair = ((prints[:-1] * _MIX) ^ (prints[1:] >> np.uint64(7))) * _MIX
+        three = ((pair[:-1] * _MIX) ^ (prints[2:] >> np.uint64(7))) * _MIX
+        cells = np.full((2, len(ids)), -1)
+        cells[0, :-1] = np.where(inside[:-1] & inside[1:], (pair >> np.uint64(32)).astype(np.int64) % CELLS, -1)
+        cells[1, :-2] = np.where((cells[0, :-2] >= 0) & inside[2:], (three >> np.uint64(32)).astype(np.int64) % CELLS + CELLS, -1)
+        return ids, cells
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -74,13 +79,13 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[byt
 
 
 def _counted(least: int):
-    """Counts of words, and of pairs by cell. Beyond ``least`` a cell's count need not be known."""
+    """Counts of words, and of two and three in a row by cell. Beyond ``least`` a cell's count need not be known."""
     kind = np.min_scalar_type(least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies: dict[str, _Words] = {}
         totals: dict[str, np.ndarray] = {}
-        pairs = np.zeros(CELLS, kind)
+        rows = np.zeros(2 * CELLS, kind)
 
         def words_so_far() -> Iterator[pa.RecordBatch]:
             for lang, known in vocabularies.items():
@@ -93,12 +98,12 @@ def _counted(least: int):
             found[: len(totals.get(lang, ()))] += totals.get(lang, np.zeros(0, np.int64))
             totals[lang] = found
             at, n = np.unique(cells[cells >= 0], return_counts=True)
-            pairs[at] = np.minimum(pairs[at].astype(np.int64) + n, least)
+            rows[at] = np.minimum(rows[at].astype(np.int64) + n, least)
             if sum(len(v.words) for v in vocabularies.values()) > KEPT_WORDS:
                 yield from words_so_far()
                 vocabularies, totals = {}, {}
         yield from words_so_far()
-        parts = pairs.reshape(-1, CHUNK)
+        parts = rows.reshape(-1, CHUNK)
         used = np.flatnonzero(parts.any(axis=1))
         yield _row_batch(chunk=used, counts=[parts[k].tobytes() for k in used])
 
@@ -142,7 +147,7 @@ def _added_up(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _runs(frequent, longest: int):
-    """Runs of up to ``longest`` words in which every pair may be frequent, with their counts."""
+    """Runs of up to ``longest`` words in which any two and three may be frequent, with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.unpackbits(np.frombuffer(frequent.value, np.uint8)).astype(bool)
@@ -162,13 +167,13 @@ def _runs(frequent, longest: int):
         for lang, texts in _portions(batches):
             known = vocabularies.setdefault(lang, _Words(lang))
             ids, cells = known.read(texts)
-            follows = np.r_[(cells >= 0) & passes[cells], np.zeros(longest, bool)]
+            two, three = np.c_[(cells >= 0) & passes[cells], np.zeros((2, longest), bool)]
             ids = np.r_[ids, np.zeros(longest, np.int64)]
-            at = np.flatnonzero(follows)
+            at = np.flatnonzero(two)
             runs = np.zeros((len(at), longest), np.int64)
             runs[:, 0], on = ids[at], np.ones(len(at), bool)
             for d in range(1, longest):
-                on &= follows[at + d - 1]
+                on &= two[at + d - 1] & (three[at + d - 2] if d > 1 else True)
                 runs[on, d] = ids[at[on] + d]
             runs, counts = _added_up(runs, np.ones(len(at), np.int64))
             if lang in held:
@@ -257,7 +262,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang:
     words.write.parquet(f"{folder}/words")
 
     chunks = counted.where("chunk is not null").select("chunk", "counts").repartition("chunk").mapInArrow(_summed(least), "chunk int, bits binary")
-    bits = np.zeros((CELLS // CHUNK, CHUNK // 8), np.uint8)
+    bits = np.zeros((2 * CELLS // CHUNK, CHUNK // 8), np.uint8)
     for row in chunks.collect():  # one bit a cell
         bits[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
     frequent = spark.sparkContext.broadcast(bits.tobytes())

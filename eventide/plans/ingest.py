@@ -2,7 +2,7 @@
 
 The topic is read with a declared schema; every record is either a typed click or a
 quarantined reject with a reason, never both. The same parsing serves batch reads of the
-stored records and streaming reads of the topic (see ``eventide.streaming.jobs``).
+stored records and streaming reads of the topic (see ``eventide.streaming.topic``).
 """
 
 from __future__ import annotations
@@ -141,10 +141,10 @@ def load_click_lines(spark: SparkSession, path: str, rejects_path: str | None =
 
     Lines are read as text and parsed with the shop's rules (fields trimmed, the time a
     signed 64-bit integer, further fields ignored), so quoting conventions of a CSV
-    dialect cannot change a value. Lines that do not parse are written as text to
+    dialect cannot change a value. A line ends at a line feed only. Lines that do not parse are written as text to
     ``rejects_path`` when given, and never reach the typed table.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     parsed = parse_click_lines(lines)
     if rejects_path:
         parsed.where(F.col("reason").isNotNull()).select("reason", "value").write.mode("overwrite").json(rejects_path)

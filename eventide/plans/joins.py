@@ -223,10 +223,14 @@ def broadcast_rule_match(spark: SparkSession, root: str) -> DataFrame:
         keys=["user_id"],
         inclusive=False,
     ).where(F.col("_prev").isNotNull())
-    rules = _rules_in_force(table(spark, root, "action_rules", ["rule_id", "action1", "action2", "effective_from_ms"]))
     cand = rows.select("seq", "user_id", "ts_ms", F.col("_prev.seq").alias("prev_seq"),
                        F.col("_prev.action").alias("action1"), F.col("action").alias("action2"))
-    joined = cand.join(rules, ["action1", "action2"]).where(
+    return match_rules(cand, table(spark, root, "action_rules"))
+
+
+def match_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
+    """``seq, user_id, prev_seq, rule_id`` of the pairs of actions that the rule in force at their time names."""
+    joined = pairs.join(_rules_in_force(rules), ["action1", "action2"]).where(
         (F.col("effective_from_ms") <= F.col("ts_ms")) & (F.col("_until").isNull() | (F.col("ts_ms") < F.col("_until")))
     )
     return joined.select("seq", "user_id", "prev_seq", "rule_id")

@@ -21,27 +21,45 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(header=False, mode="FAILFAST", multiLine=True, escape='"').csv(path)
 
 
-def upsert_hash(updates: DataFrame, path: str, key: str, field: str, value: str, order: list[str]) -> None:
+#: Micro-batches that a hash store keeps apart before it merges them.
+UNMERGED = 20
+
+
+def upsert_hash(updates: DataFrame, path: str, key: str, field: str, value: str, order: list[str], batch_id: int | None = None) -> None:
     """Upsert ``key -> {field: value}`` entries into a folder-backed hash store.
 
     Each call appends one generation of entries, keeping the latest per (key, field) by
-    ``order``; readers keep the newest generation of each entry. A streaming job calls
-    this from ``foreachBatch`` with the batch id as the generation, so a replayed batch
-    writes the same generation again and readers see the same result.
+    ``order``; readers keep the newest generation of each entry.
+
+    A streaming job calls this from ``foreachBatch`` with ``batch_id``. The store then has
+    ``UNMERGED`` slots that batches fill in turn. When all are filled, their newest entries
+    and those merged before go to one of two further slots, so the store's size depends on
+    its number of keys and not of batches. A batch that runs again fills its slot again.
     """
     latest = updates.groupBy(key, field).agg(F.max_by(F.struct(value, *order), F.struct(*order)).alias("_v"))
     rows = latest.select(
         F.col(key).alias("key"), F.col(field).alias("field"), F.col(f"_v.{value}").alias("value"),
         F.struct(*[F.col(f"_v.{c}").alias(c) for c in order]).alias("version"),
     )
-    rows.write.mode("append").parquet(path)
+    if batch_id is None:
+        rows.write.mode("append").parquet(path)
+        return
+    rows.write.mode("overwrite").parquet(f"{path}/slot={batch_id % UNMERGED}")
+    merge, last = divmod(batch_id + 1, UNMERGED)
+    if not last:
+        merged = UNMERGED + merge % 2
+        older = [UNMERGED + (merge - 1) % 2] if merge > 1 else []
+        stored = updates.sparkSession.read.parquet(*[f"{path}/slot={k}" for k in [*range(UNMERGED), *older]])
+        _newest(stored).write.mode("overwrite").parquet(f"{path}/slot={merged}")
+
+
+def _newest(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("key", "field").agg(F.max_by("value", "version").alias("value"), F.max("version").alias("version"))
 
 
 def read_hash(spark: SparkSession, path: str) -> DataFrame:
     """The store's content: the newest value of every (key, field)."""
-    stored = spark.read.parquet(path)
-    newest = stored.groupBy("key", "field").agg(F.max_by("value", "version").alias("value"), F.max("version").alias("version"))
-    return newest
+    return _newest(spark.read.parquet(path))
 
 
 def index_documents(docs: DataFrame, path: str, id_col: str, body_col: str) -> None:

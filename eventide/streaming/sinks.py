@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +27,7 @@ def start_user_counts(stream: DataFrame, path: str, checkpoint: str, trigger: di
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         entries = changed.withColumn("field", F.lit("clicks")).withColumn("batch", F.lit(batch_id))
-        upsert_hash(entries, path, "user_id", "field", "cnt", ["batch"])
+        upsert_hash(entries, path, "user_id", "field", "cnt", ["batch"], batch_id)
 
     counts = stream.dropDuplicates(["seq"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
@@ -39,6 +39,43 @@ def read_user_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_hash(spark, path).select(F.col("key").alias("user_id"), F.col("value").alias("cnt"))
 
 
+def start_latest_urls(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the URL of each user's last click by event time in the keyed store at ``path``.
+
+    Entries carry the click's time and number, so neither replays nor late clicks replace a newer one.
+    """
+
+    def upsert(clicks: DataFrame, batch_id: int) -> None:
+        upsert_hash(clicks.withColumn("field", F.lit("clicks")), path, "user_id", "field", "url", ["ts_ms", "seq"], batch_id)
+
+    writer = stream.where("ts_ms is not null and url is not null").writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(upsert).trigger(**(trigger or AVAILABLE_NOW)).start()
+
+
+def start_leading_users(stream: DataFrame, folder: str, n: int = 2, trigger: dict | None = None) -> StreamingQuery:
+    """Write the ``n`` users with the most clicks on a URL after each micro-batch.
+
+    Counts only grow, so the new leaders are among the old ones and the users whose count
+    changed; no other count is read. A revision is one folder ``batch=<id>``.
+    """
+
+    def revise(changed: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            changed = changed.unionByName(changed.sparkSession.read.parquet(f"{folder}/revisions/batch={batch_id - 1}").drop("rank"))
+        top = changed.groupBy("user_id").agg(F.max("cnt").alias("cnt")).orderBy(F.desc("cnt"), "user_id").limit(n)
+        rank = F.row_number().over(Window.orderBy(F.desc("cnt"), "user_id"))
+        top.select(rank.alias("rank"), "user_id", "cnt").write.mode("overwrite").parquet(f"{folder}/revisions/batch={batch_id}")
+
+    counts = stream.where("ts_ms is not null and url is not null").dropDuplicates(["seq"]).groupBy("user_id").agg(F.count("url").alias("cnt"))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(revise)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+
+
+def leading_users(spark: SparkSession, folder: str) -> DataFrame:
+    """All revisions: ``batch, rank, user_id, cnt``."""
+    return spark.read.parquet(f"{folder}/revisions").select("batch", "rank", "user_id", "cnt")
+
+
 def start_grouped_writes(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
                          size: int = 10, trigger: dict | None = None) -> StreamingQuery:
     """Hand clicks to ``write(groups, batch_id)`` in groups of at most ``size``.

@@ -5,8 +5,10 @@ from __future__ import annotations
 from conftest import data_root
 from pyspark.sql import functions as F
 
-from eventide.plans import windowed
-from eventide.streaming import sinks
+from eventide.plans import ingest, windowed
+from eventide.sources import sinks as stores
+from eventide.sources.sinks import read_hash
+from eventide.streaming import sinks, topic
 from eventide.streaming.windows import start_counted_clicks, stored_clicks
 
 
@@ -80,3 +82,51 @@ def test_text_archive_has_one_line_per_click(spark, tmp_path):
     assert len(lines) == 29
     assert "Event{user='d', url='/é', timestamp=1970-01-01 00:00:00.005}" in lines
     assert "Event{user='b', url='null', timestamp=1970-01-01 00:00:00.001}" in lines
+
+
+def test_latest_urls_keep_the_last_click_by_time(spark, tmp_path):
+    out = str(tmp_path)
+    _arrive(spark, out + "/in", _parts(spark), lambda s: sinks.start_latest_urls(s, out + "/store", out + "/ck"))
+    stored = read_hash(spark, out + "/store").select("key", "value")
+    assert _rows(stored) == [("a", "/y"), ("c", "/z"), ("d", "/é")]
+
+
+def test_leaders_are_revised_after_each_batch(spark, tmp_path):
+    out = str(tmp_path)
+    _arrive(spark, out + "/in", _parts(spark), lambda s: sinks.start_leading_users(s, out))
+    found = _rows(sinks.leading_users(spark, out))
+    assert [r for r in found if r[0] == 0] == [(0, 1, "a", 1)]
+    assert [r for r in found if r[0] == 3] == [(3, 1, "c", 25), (3, 2, "a", 2)]
+
+
+def test_store_merges_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "UNMERGED", 3)
+    path = tmp_path / "store"
+    for batch in range(14):
+        rows = [(f"k{batch}", "f", batch, batch), ("all", "f", batch, batch)]
+        for _ in range(1 + batch % 2):  # some batches run again
+            stores.upsert_hash(spark.createDataFrame(rows, "key string, field string, value long, n long"), str(path), "key", "field", "value", ["n"], batch)
+        assert _rows(read_hash(spark, str(path)).select("key", "value")) == sorted([("all", batch), *[(f"k{k}", k) for k in range(batch + 1)]], key=str)
+    assert len(list(path.glob("slot=*"))) == 5
+
+
+def test_topic_is_read_as_a_stream(spark, tmp_path):
+    root, out = data_root("odd"), str(tmp_path)
+    records = ingest.topic_records(spark, root)
+    parts = [records.where(F.pmod("offset", F.lit(4)) == k) for k in range(4)]
+
+    def start(stream):
+        topic.start_republish(stream, out + "/published-ck", "parquet", {"path": out + "/published"}).awaitTermination()
+        return topic.start_topic_ingest(stream, out)
+
+    _arrive(spark, out + "/in", parts, start)
+    assert _rows(topic.ingested_clicks(spark, out)) == _rows(ingest.click_topic_ingest(spark, root))
+    assert _rows(topic.ingested_rejects(spark, out)) == _rows(ingest.click_topic_rejects(spark, root))
+    published = spark.read.parquet(out + "/published").withColumn("text", F.col("value").cast("string"))
+    want = ingest.click_topic_republish(spark, root)
+    assert _rows(published.select(want.columns)) == _rows(want)
+
+
+def test_text_lines_end_at_line_feeds_only(spark, tmp_path):
+    (tmp_path / "clicks.txt").write_bytes(b"u1\r, /a, 5\nu2, /b, 6\r\n")  # made-up lines with carriage returns
+    assert _rows(ingest.load_click_lines(spark, str(tmp_path / "clicks.txt"))) == [("u1", "/a", 5), ("u2", "/b", 6)]
