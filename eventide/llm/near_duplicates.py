@@ -13,7 +13,9 @@ and every pair of blocks is compared.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,17 @@ LARGEST = 65_535
 #: Shingles that one block of a neighbourhood may hold.
 BLOCK_SHINGLES = 2_000_000
 
-_FACTORS = np.random.default_rng(20240229).integers(1 << 62, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Shingles sketched at once, and values drawn at once for them.
+PORTION, DRAWS = 1 << 17, 1 << 17
+#: Bytes of a text whose words are hashed at once.
+STRETCH = 1 << 20
+
 _STEP = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
+_GAP = np.isin(np.arange(256), [*b" \t\n\x0b\x0c\r"])
+_NEXT_GAP = re.compile(rb"[ \t\n\x0b\x0c\r]")
+#: A number for each byte, the same for A-Z as for a-z; 0 for none of a word's bytes, so that length counts.
+_BYTES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -42,26 +53,73 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and of its inverse."""
+    inverse = np.uint64(pow(int(_STEP[0]), -1, 1 << 64))
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n, x)]) for x in (_STEP[0], inverse))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit fingerprints of the words in ``words_of``.
+
+    A word's is the sum of a number for each byte times a power for its place, so running
+    sums over the text give those of all words at once.
+    """
+    data = (text or "").encode("utf-8", "surrogatepass")
+    out, start = [], 0
+    while start < len(data):
+        gap = _NEXT_GAP.search(data, start + STRETCH)
+        part = np.frombuffer(data, np.uint8, (gap.start() if gap else len(data)) - start, start)
+        start += len(part) + 1
+        powers, inverses = _powers(1 << max(14, len(part).bit_length()))
+        blank = _GAP[part]
+        edges = np.flatnonzero(np.diff(np.r_[True, blank, True]))
+        sums = np.r_[np.uint64(0), np.cumsum(_BYTES[part] * powers[: len(part)])]
+        one = (sums[edges[1::2]] - sums[edges[::2]]) * inverses[edges[::2]]
+        one ^= one >> np.uint64(32)
+        out.append(one * _STEP[1])
+    return np.concatenate(out) if out else np.empty(0, np.uint64)
+
+
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct 64-bit fingerprints of the runs of ``size`` words; a shorter text is one run."""
-    if not words:
-        return np.empty(0, np.uint64)
-    one = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    start = len(one) if len(one) < size else 0
-    size = min(size, len(one))
-    runs = np.full(len(one) - size + 1, start, np.uint64)
+    if not len(words):
+        return words
+    start = len(words) if len(words) < size else 0
+    size = min(size, len(words))
+    runs = np.full(len(words) - size + 1, start, np.uint64)
     for k in range(size):
-        runs = (runs ^ one[k : len(one) - size + 1 + k]) * _STEP[0]
+        runs = (runs ^ words[k : len(words) - size + 1 + k]) * _STEP[0]
         runs ^= runs >> np.uint64(29)
-    return np.unique(runs * _STEP[1])
+    runs = np.sort(runs * _STEP[1])
+    return runs[np.r_[True, runs[1:] != runs[:-1]]]
+
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """The registers of non-empty sets, a row for each.
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The registers of a non-empty set."""
-    least = np.full(REGISTERS, np.iinfo(np.uint64).max)
-    for k in range(0, len(shingles), 512):
-        np.minimum(least, (shingles[k : k + 512, None] * _FACTORS).min(axis=0), out=least)
-    waits = -np.log1p(-(least.astype(np.float64) + 1) / 2.0**64.0001)
+    Every shingle draws waiting times one after the other, each for a register at random, so
+    that its first time for a register is exponential and independent of the others. It stops
+    when its time has passed all that its set still waits for.
+    """
+    least = np.full(len(sets) * REGISTERS, np.inf)
+    owners, shingles = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+    for first in range(0, len(shingles), PORTION):
+        owner, state = owners[first : first + PORTION], shingles[first : first + PORTION]
+        at, step = np.zeros(len(state)), 0
+        while len(state):
+            n = int(np.clip(DRAWS // len(state), 1, 512))
+            drawn = state[:, None] + np.arange(step + 1, step + n + 1, dtype=np.uint64) * _STEP[0]
+            for shift, factor in ((30, _STEP[1]), (27, _STEP[2])):
+                drawn = (drawn ^ (drawn >> np.uint64(shift))) * factor
+            drawn ^= drawn >> np.uint64(31)
+            times = at[:, None] + np.cumsum(-np.log(((drawn >> np.uint64(32)) + 0.5) * 2.0**-32), axis=1)
+            register = (drawn & np.uint64(0xFFFFFFFF)) * np.uint64(REGISTERS) >> np.uint64(32)
+            np.minimum.at(least, (owner[:, None] * REGISTERS + register.astype(np.int64)).ravel(), times.ravel())
+            on = times[:, -1] < least.reshape(-1, REGISTERS).max(axis=1)[owner]
+            owner, state, at, step = owner[on], state[on], times[on, -1], step + n
+    waits = least.reshape(-1, REGISTERS) / REGISTERS
     return np.clip(np.floor(1 - np.log(waits) / np.log(BASE)), 0, LARGEST).astype(np.uint16)
 
 
@@ -81,16 +139,15 @@ def _sketched(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                prints, counts, bands = [], [], []
-                for text in part["text"]:
-                    words = words_of(text.as_py())
-                    found = shingle_hashes(words, size)
-                    prints.append(xxhash.xxh3_128_digest(b" ".join(words)) if words else None)
-                    counts.append(len(found))
-                    rows = sketch(found).reshape(BANDS, ROWS) if len(found) else ()
-                    bands.append([xxhash.xxh3_64_intdigest(r.tobytes(), k) - (1 << 63) for k, r in enumerate(rows)])
+                words = [word_hashes(text.as_py()) for text in part["text"]]
+                sets = [shingle_hashes(w, size) for w in words]
+                full = [k for k, s in enumerate(sets) if len(s)]
+                bands = [[] for _ in sets]
+                for k, rows in zip(full, sketches([sets[k] for k in full]).reshape(-1, BANDS, ROWS) if full else (), strict=True):
+                    bands[k] = [xxhash.xxh3_64_intdigest(r, n) - (1 << 63) for n, r in enumerate(rows)]
+                prints = [xxhash.xxh3_128_digest(w) if len(w) else None for w in words]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(prints, pa.binary()), pa.array(counts, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                    [part["doc_id"], pa.array(prints, pa.binary()), pa.array([len(s) for s in sets], pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
                     ["doc_id", "print", "n_shingles", "bands"],
                 )
 
@@ -101,7 +158,7 @@ def _shingled(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                sets = [shingle_hashes(words_of(t.as_py()), size).tobytes() for t in part["text"]]
+                sets = [shingle_hashes(word_hashes(t.as_py()), size).tobytes() for t in part["text"]]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     return run
@@ -116,7 +173,7 @@ def _linked(percent: int):
         ids, side = table["doc_id"].to_numpy(), table["block"].to_numpy()
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]]
         n = np.array([len(s) for s in sets])
-        sketches = np.stack([sketch(s) for s in sets]) if len(sets) > 8 else None
+        registers = sketches(sets)
         apart = side.min() != side.max()
         group = np.arange(len(ids))
         links = []
@@ -126,8 +183,8 @@ def _linked(percent: int):
             if apart and side[a] != side.min():
                 continue
             rest = np.flatnonzero(near)
-            if len(rest) and sketches is not None:
-                rest = rest[estimated_similarity(sketches[a], sketches[rest], n[a], n[rest]) >= floor]
+            if len(rest):
+                rest = rest[estimated_similarity(registers[a], registers[rest], n[a], n[rest]) >= floor]
             if not len(rest):
                 continue
             both = np.concatenate([sets[b] for b in rest])

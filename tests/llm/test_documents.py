@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.llm import near_duplicates
 from eventide.llm.decontaminate import benchmark_passages, best_end
 from eventide.llm.huffman import LONGEST, Code, code_lengths
 from eventide.llm.near_duplicates import near_duplicate_groups, words_of
@@ -212,3 +213,25 @@ def test_words_in_harmless_phrases_do_not_count(spark):
     odd = [(1, "you wobbler"), (2, "a pocket wobbler"), (3, "you wobbler" + ", a pocket wobbler" * 5), (4, "pocket wobbler pocket wobbler")]
     scores = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity_scores(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()}
     assert scores == {1: True, 2: False, 3: True, 4: False}
+
+
+def test_word_hashes_follow_the_words(monkeypatch):
+    texts = [*TEXTS, " a  B\tccc\n", "x", "a\x1cb \x85 é", "a" * 50 + " " + "b" * 9]
+    whole = [near_duplicates.word_hashes(t) for t in texts]
+    names = {}
+    for text, hashes in zip(texts, whole, strict=True):
+        assert all(names.setdefault(w, h) == h for w, h in zip(words_of(text), hashes, strict=True))
+    assert len(set(names.values())) == len(names)
+    monkeypatch.setattr(near_duplicates, "STRETCH", 7)
+    assert all((a == near_duplicates.word_hashes(t)).all() for a, t in zip(whole, texts, strict=True))
+
+
+def test_sketches_estimate_similarity(monkeypatch):
+    shingles = np.random.default_rng(8).integers(0, 1 << 63, 4000, dtype=np.uint64)
+    sets = [np.sort(shingles[a:b]) for a, b in [(0, 3000), (500, 3500), (0, 3), (1, 3), (3600, 4000)]]
+    found = near_duplicates.sketches(sets)
+    near = near_duplicates.estimated_similarity(found[0], found[1:], 3000, np.array([3000, 3, 2, 400]))
+    assert abs(near[0] - 2500 / 3500) < 0.08 and (near[1:] < 0.08).all()
+    monkeypatch.setattr(near_duplicates, "PORTION", 100)
+    monkeypatch.setattr(near_duplicates, "DRAWS", 3000)
+    assert (found == near_duplicates.sketches(sets)).all()
