@@ -27,7 +27,7 @@ MARKS = b".,;:!?\n\x0b\x0c\r"
 #: Cells of the table for two words in a row, and as many for three; and how many of them travel in one row.
 CELLS, CHUNK = 1 << 24, 1 << 14
 #: Bytes of text handled at once, different words a task keeps, and runs that one task sorts.
-PORTION_BYTES, KEPT_WORDS, SORTED_RUNS = 1 << 23, 1_000_000, 500_000
+PORTION_BYTES, KEPT_WORDS, SORTED_RUNS = 1 << 22, 400_000, 500_000
 
 _TO_BREAK = bytes.maketrans(MARKS, b"." * len(MARKS))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -150,7 +150,7 @@ def _runs(frequent, longest: int):
     """Runs of up to ``longest`` words in which any two and three may be frequent, with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = np.unpackbits(np.frombuffer(frequent.value, np.uint8)).astype(bool)
+        bits = np.frombuffer(frequent.value, np.uint8)
         vocabularies: dict[str, _Words] = {}
         held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -167,7 +167,8 @@ def _runs(frequent, longest: int):
         for lang, texts in _portions(batches):
             known = vocabularies.setdefault(lang, _Words(lang))
             ids, cells = known.read(texts)
-            two, three = np.c_[(cells >= 0) & passes[cells], np.zeros((2, longest), bool)]
+            passes = (cells >= 0) & ((bits[cells >> 3] << (cells & 7).astype(np.uint8)) & 128 > 0)
+            two, three = np.c_[passes, np.zeros((2, longest), bool)]
             ids = np.r_[ids, np.zeros(longest, np.int64)]
             at = np.flatnonzero(two)
             runs = np.zeros((len(at), longest), np.int64)
