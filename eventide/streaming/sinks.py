@@ -6,8 +6,11 @@ stopped and started again at any point.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -96,19 +99,44 @@ def start_grouped_writes(stream: DataFrame, write: Callable[[DataFrame, int], No
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def start_text_archive(stream: DataFrame, path: str, checkpoint: str, lines_per_file: int = 5_000_000,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Archive each click as one line of UTF-8 text.
+def _numbered_by_size(limit: int):
+    """Add the number of the file that each line goes to, so that no file of a task exceeds ``limit`` bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, used = 0, 0
+        for batch in batches:
+            ends = np.cumsum(pc.binary_length(batch["value"]).to_numpy(zero_copy_only=False) + 1)
+            files, k = np.zeros(len(ends), np.int64), 0
+            while k < len(ends):
+                before = ends[k - 1] if k else 0
+                end = int(np.searchsorted(ends, before + limit - used, "right"))
+                if end <= k and used:  # full
+                    file, used = file + 1, 0
+                    continue
+                end = max(end, k + 1)  # a line longer than the limit has a file of its own
+                files[k:end] = file
+                used += int(ends[end - 1] - before)
+                k = end
+            yield pa.RecordBatch.from_arrays([batch["value"], pa.array(files)], ["value", "file"])
+
+    return run
+
+
+def start_text_archive(stream: DataFrame, path: str, checkpoint: str, file_bytes: int = 1 << 30, trigger: dict | None = None) -> StreamingQuery:
+    """Archive each click as one line of UTF-8 text, in files of at most ``file_bytes``.
 
     Every micro-batch closes its files, so with ``{"processingTime": "5 minutes"}`` no file
-    stays open longer than that, idle or not. ``lines_per_file`` bounds a file's size: five
-    million lines of up to 200 bytes stay below 1 GiB. The file sink lists finished files
-    in a log, and readers skip what a stopped batch left behind.
+    stays open longer than that, idle or not. A micro-batch has a subfolder, which it
+    overwrites if it runs again.
     """
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        numbered = lines.mapInArrow(_numbered_by_size(file_bytes), "value string, file long")
+        numbered.write.mode("overwrite").partitionBy("file").text(f"{path}/batch={batch_id}")
+
     unique = stream.where(F.col("ts_ms").isNotNull()).dropDuplicates(["seq"])
-    lines = unique.select(format_event("user_id", "url", "ts_ms").alias("value"))
-    writer = lines.writeStream.format("text").option("maxRecordsPerFile", lines_per_file)
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start(path)
+    writer = unique.select(format_event("user_id", "url", "ts_ms").alias("value")).writeStream.foreachBatch(write)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 def read_text_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from conftest import data_root
 from pyspark.sql import functions as F
 
@@ -77,9 +78,11 @@ def test_grouped_writes_miss_no_click(spark, tmp_path):
 
 def test_text_archive_has_one_line_per_click(spark, tmp_path):
     out = str(tmp_path)
-    _arrive(spark, out + "/in", _parts(spark), lambda s: sinks.start_text_archive(s, out + "/text", out + "/ck", lines_per_file=7))
+    _arrive(spark, out + "/in", _parts(spark), lambda s: sinks.start_text_archive(s, out + "/text", out + "/ck", file_bytes=300))
     lines = [r["text"] for r in sinks.read_text_archive(spark, out + "/text").collect()]
     assert len(lines) == 29
+    sizes = [f.stat().st_size for f in (tmp_path / "text").rglob("part-*")]
+    assert max(sizes) <= 300 and len(sizes) > 5
     assert "Event{user='d', url='/é', timestamp=1970-01-01 00:00:00.005}" in lines
     assert "Event{user='b', url='null', timestamp=1970-01-01 00:00:00.001}" in lines
 
@@ -130,3 +133,10 @@ def test_topic_is_read_as_a_stream(spark, tmp_path):
 def test_text_lines_end_at_line_feeds_only(spark, tmp_path):
     (tmp_path / "clicks.txt").write_bytes(b"u1\r, /a, 5\nu2, /b, 6\r\n")  # made-up lines with carriage returns
     assert _rows(ingest.load_click_lines(spark, str(tmp_path / "clicks.txt"))) == [("u1", "/a", 5), ("u2", "/b", 6)]
+
+
+def test_files_are_cut_by_bytes():
+    lines = ["é" * 3, "a" * 50, "", "bb", "c" * 12, "d" * 5, "e" * 6]  # with line ends 7, 51, 1, 3, 13, 6 and 7 bytes
+    batches = [pa.RecordBatch.from_arrays([pa.array(part, pa.string())], ["value"]) for part in (lines[:4], [], lines[4:])]
+    found = [f for b in sinks._numbered_by_size(17)(iter(batches)) for f in b["file"].to_pylist()]
+    assert found == [0, 1, 2, 2, 2, 3, 3]
