@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on rows with null and repeated ids."""
 
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -29,3 +30,18 @@ def test_documents_with_benchmark_items_go_also_without_an_id(spark, tmp_path):
     rows = [(None, f"before {OTHER} after", "a"), (None, LONG, "a"), (4, OTHER, "a"), (4, THIRD, "a"), (None, None, "a")]
     kept = corpus_pipeline.decontamination(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
     assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(None, LONG), (4, THIRD), (None, None)])
+
+
+def test_all_stages_run_over_a_folder(spark, tmp_path):
+    # Made-up documents: prose, a near copy, one with a benchmark item, one without words, and labels without a toxic document.
+    chance = random.Random(3)
+    prose = lambda: " ".join("".join(chance.choices("abcdefghij", k=chance.randrange(2, 9))) for _ in range(80)) + "."
+    texts = [prose() for _ in range(12)]
+    rows = [*enumerate(texts), (12, texts[0] + " more"), (13, f"{texts[1]} {OTHER}"), (14, None)]
+    docs = spark.createDataFrame([(k, t, "en", f"s{k}", len(t or "")) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.repartition(20).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(k, 1, 0) for k in range(9)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, OTHER)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(k for r in packed for k in r["doc_ids"]) == list(range(12))
+    assert sum(r["n_chars"] for r in packed) == sum(len(t) + 1 for t in texts)
