@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.plans import joins, running, sequences
-from eventide.streaming import logins, payments, rules, timers
+from eventide.plans.dashboard import DAY_SO_FAR_SQL
+from eventide.streaming import dashboard, logins, payments, rules, timers
 from eventide.streaming.keyed import start_table
 
 DAYS = 11 * 86_400_000
@@ -112,3 +113,11 @@ def test_a_rule_added_later_takes_effect_from_its_start(spark, tmp_path):
 
     stream_in_parts(spark, rows, "ts_ms", str(tmp_path), lambda s: rules.start_rule_alerts(s, read_rules, str(tmp_path)), n=2)
     assert sorted(map(tuple, rules.rule_alerts(spark, str(tmp_path)).select("seq", "rule_id").collect())) == [(1, 1), (3, 1), (5, 1), (7, 1), (8, 2), (10, 2)]
+
+
+def test_dashboard_is_revised_by_late_rows(spark, root, tmp_path):
+    clicks = spark.read.parquet(f"{root}/page_clicks.parquet").select("seq", "user_id", "ts_ms")
+    rows = spark.read.parquet(f"{root}/order_events.parquet").unionByName(clicks, allowMissingColumns=True).where("ts_ms is not null")
+    build = lambda s: dashboard.start_day_so_far(s.where("order_id is null and seq is not null"), s.where("order_id is not null"), str(tmp_path))
+    stream_in_parts(spark, rows, "ts_ms", str(tmp_path), build, -F.col("ts_ms"))  # the latest rows arrive first
+    assert assert_same(dashboard.day_so_far(spark, str(tmp_path)), root, DAY_SO_FAR_SQL)
