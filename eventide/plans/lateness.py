@@ -35,25 +35,29 @@ SELECT seq, ts_ms, wm AS watermark_ms, coalesce(ts_ms <= wm, false) AS late FROM
 """
 
 
-def labelled_clicks(spark: SparkSession, root: str, delay_ms: int = 2_000, grace_ms: int = 60_000) -> DataFrame:
-    """Clicks with a URL, their tumbling window and a ``status``: on_time, late_update or dropped.
+def label_clicks(rows: DataFrame, first: DataFrame, delay_ms: int, grace_ms: int) -> DataFrame:
+    """Add each click's tumbling window and a ``status``: on_time, late_update or dropped.
 
     A window closes ``delay_ms`` after its end: clicks until then are on time. For another
-    ``grace_ms`` they update it, and after that they are dropped.
+    ``grace_ms`` they update it, and after that they are dropped. ``first`` has the first arrival
+    of each time slot, on the grid of these times.
     """
-    step = closing_grid(WINDOW_MS, delay_ms, grace_ms)
-    first = first_arrivals(arrivals(spark, root), "ts_ms", step)
     ends = window_closings(first, WINDOW_MS, WINDOW_MS, delay_ms)
     dropping = window_closings(first, WINDOW_MS, WINDOW_MS, delay_ms + grace_ms)
-    bounds = [SLOT, "window_start_ms", "window_end_ms"]
-    both = ends.join(dropping.withColumnRenamed("_closed", "_dropping"), bounds)
-    rows = clicks(spark, root, ["seq", "user_id", "url", "ts_ms", "arrival_ts"]).where(F.col("url").isNotNull())
-    placed = windows_on_arrival(rows, both, "ts_ms", step)
+    both = ends.join(dropping.withColumnRenamed("_closed", "_dropping"), [SLOT, "window_start_ms", "window_end_ms"])
+    placed = windows_on_arrival(rows, both, "ts_ms", closing_grid(WINDOW_MS, delay_ms, grace_ms))
     kept = F.col("_dropping").isNull() | (F.struct("arrival_ts", "seq") <= F.col("_dropping"))
     status = F.when(F.col("_open"), "on_time").when(kept, "late_update").otherwise("dropped")
     return placed.withColumn("status", status)
 
 
+def labelled_clicks(spark: SparkSession, root: str, delay_ms: int = 2_000, grace_ms: int = 60_000) -> DataFrame:
+    """Clicks with a URL and their ``status`` on arrival."""
+    first = first_arrivals(arrivals(spark, root), "ts_ms", closing_grid(WINDOW_MS, delay_ms, grace_ms))
+    rows = clicks(spark, root, ["seq", "user_id", "url", "ts_ms", "arrival_ts"]).where(F.col("url").isNotNull())
+    return label_clicks(rows, first, delay_ms, grace_ms)
+
+
 def late_data_windows(spark: SparkSession, root: str) -> DataFrame:
     """Ten-second URL counts with 2 s disorder and a minute of allowed lateness.
 

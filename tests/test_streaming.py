@@ -6,11 +6,12 @@ import pyarrow as pa
 from conftest import data_root
 from pyspark.sql import functions as F
 
-from eventide.plans import ingest, windowed
+from eventide.plans import ingest, lateness, windowed, words
 from eventide.sources import sinks as stores
 from eventide.sources.sinks import read_hash
 from eventide.streaming import sinks, topic
-from eventide.streaming.windows import start_counted_clicks, stored_clicks
+from eventide.streaming.windows import late_count_changes, start_counted_clicks, start_late_counts, stored_clicks
+from eventide.streaming.words import counted_words, start_word_counts
 
 
 def _rows(df):
@@ -26,8 +27,8 @@ def _arrive(spark, folder, parts, start):
             start(stream).awaitTermination()
 
 
-def test_windows_with_late_and_replayed_clicks(spark, tmp_path):
-    root = data_root("odd")
+def _click_parts(spark, root):
+    """Clicks in four parts by arrival; the third also has copies of clicks from before the restart."""
     clicks = spark.read.parquet(f"{root}/page_clicks.parquet")
     cuts = clicks.select(F.unix_micros("arrival_ts").alias("t")).approxQuantile("t", [0.3, 0.5, 0.8], 0.0)
     at = F.unix_micros("arrival_ts")
@@ -37,6 +38,12 @@ def test_windows_with_late_and_replayed_clicks(spark, tmp_path):
         for lo, hi in zip(bounds, bounds[1:])
     ]
     parts[2] = parts[2].unionByName(parts[0].limit(50))  # copies of clicks from before the restart
+    return parts
+
+
+def test_windows_with_late_and_replayed_clicks(spark, tmp_path):
+    root = data_root("odd")
+    parts = _click_parts(spark, root)
     for name, slide, allowed, report, job in [
         ("top", 5_000, 0, lambda c: windowed.top_items(c, "url"), windowed.sliding_top_urls),
         ("urls", 10_000, 2_000, windowed.url_counts, windowed.url_window_count),
@@ -46,6 +53,30 @@ def test_windows_with_late_and_replayed_clicks(spark, tmp_path):
         assert _rows(report(stored_clicks(spark, out))) == _rows(job(spark, root))
 
 
+def test_each_late_click_revises_its_window(spark, tmp_path):
+    root, out = data_root("sf0.001"), str(tmp_path)
+    parts = _click_parts(spark, root)
+    ahead = {"ts_ms": F.col("ts_ms") + 10 * 86_400_000, "arrival_ts": F.expr("arrival_ts + interval 10 days"), "url": F.lit(None).cast("string"), "seq": F.lit(-1).cast("long")}
+    last = parts[3].orderBy(F.desc("arrival_ts")).where("ts_ms is not null").limit(1).withColumns(ahead)  # closes all windows
+    _arrive(spark, out + "/in", [*parts, last, last], lambda s: start_late_counts(s, out))
+    changes = late_count_changes(spark, out).drop("batch")
+    want = lateness.late_data_windows(spark, root)
+    window = ["url", "window_start_ms", "window_end_ms"]
+    assert _rows(changes.groupBy(*window).agg(F.max("cnt"), F.max("late_updates"))) == _rows(want)
+    given = want.agg(F.sum("late_updates"), F.count_if(F.col("cnt") > F.col("late_updates"))).first()
+    assert given[0] > 0 and changes.count() == changes.distinct().count() == sum(given)
+    assert _rows(spark.read.parquet(out + "/dropped").drop("batch")) == _rows(lateness.late_dropped_clicks(spark, root))
+
+
+def test_words_are_counted_over_a_restart(spark, tmp_path):
+    root, out = data_root("odd"), str(tmp_path)
+    lines = spark.read.parquet(f"{root}/word_lines.parquet").orderBy("file_name", "line_no").collect()
+    cuts = [0, 1, len(lines) // 3, len(lines) // 2, len(lines)]
+    parts = [spark.createDataFrame(lines[a:b], "file_name string, line_no long, value string") for a, b in zip(cuts, cuts[1:])]
+    _arrive(spark, out + "/in", parts, lambda s: start_word_counts(s, out))
+    assert _rows(counted_words(spark, out)) == _rows(words.streaming_word_count(spark, root))
+
+
 # Made-up clicks: a replay in each part, one across the restart, a null URL and one without a time.
 CLICKS = [
     [(1, "a", "/x", 0), (1, "a", "/x", 0), (2, "b", None, 1)],
