@@ -86,22 +86,47 @@ def _parsed(record: bytes) -> tuple[int | None, tuple]:
     return size, (text(b"warc-record-id"), kind, text(b"warc-refers-to"), text(b"warc-target-uri"), n_bytes, digest)
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], magic: bytes) -> Iterator[list[tuple[str, int, int, bytes]]]:
+    """``file, split, nth, value`` of each text between two places of the magic, some at a time.
+
+    A record follows the end of a line. Where the magic stands elsewhere, such as at the end of
+    a header's URL, no record can begin, so the texts on both sides are put together again.
+    """
+    rows, held, size = [], None, 0
+    for batch in batches:
+        for file, split, value in zip(*(batch[c].to_pylist() for c in ("file", "split", "value")), strict=True):
+            same = held is not None and held[:2] == (file, split)
+            if same and held[3] and not held[3].endswith(b"\r\n"):
+                held = (*held[:3], held[3] + magic + value)
+                continue
+            if held is not None:
+                rows.append(held)
+                size += len(held[3])
+            held = (file, split, held[2] + 1 if same else 0, value)
+            if size > 1 << 24 or len(rows) == 4096:
+                yield rows
+                rows, size = [], 0
+    yield rows if held is None else [*rows, held]
+
+
+def _candidates(magic: bytes):
     """Every place after the magic, counted from the split's first line, and where its record's successor is."""
-    split, nth, at = None, 0, 0
     names = ["file", "split", "nth", "at", "next", "span", "whole", *FIELD_NAMES]
     schema = pa.schema(list(zip(names, [pa.string(), *[pa.int64()] * 5, pa.bool_(), *FIELD_TYPES], strict=True)))
-    for batch in batches:
-        rows = []
-        for file, start, value in zip(*(batch[c] for c in ("file", "split", "value")), strict=True):
-            if split != (here := (file.as_py(), start.as_py())):
-                split, nth, at = here, 0, 0
-            record = value.as_py()
-            size, fields = _parsed(record)
-            span = len(record) + len(MAGIC)
-            rows.append((*split, nth, at, None if size is None else at + size + len(MAGIC), span, bool(fields), *(fields or (None,) * len(names))))
-            nth, at = nth + 1, at + span
-        yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=False)) for r in rows], schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = 0
+        for chunks in _chunks(batches, magic):
+            rows = []
+            for file, split, nth, record in chunks:
+                at = at if nth else 0
+                size, fields = _parsed(record)
+                span = len(record) + len(magic)
+                rows.append((file, split, nth, at, None if size is None else at + size + len(magic), span, bool(fields), *(fields or (None,) * len(names))))
+                at += span
+            yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=False)) for r in rows], schema)
+
+    return run
 
 
 def _exits(table: pa.Table) -> pa.Table:
@@ -123,11 +148,15 @@ def _followed(table: pa.Table) -> pa.Table:
     return pa.table({"file": pa.array([table["file"][0].as_py()] * len(met), pa.string()), "at": pa.array(met, pa.int64())})
 
 
-def _joined(table: pa.Table) -> pa.Table:
+def _joined(magic: str):
     """The fields of a record whose payload contains the magic, from its parts."""
-    parts = sorted(zip(table["at"].to_pylist(), table["value"].to_pylist(), strict=True))
-    _, fields = _parsed(MAGIC.encode().join(v for _, v in parts))
-    return pa.table({n: pa.array([f], t) for n, f, t in zip(FIELD_NAMES, fields or (None,) * 6, FIELD_TYPES, strict=True)})
+
+    def join(table: pa.Table) -> pa.Table:
+        parts = sorted(zip(table["at"].to_pylist(), table["value"].to_pylist(), strict=True))
+        _, fields = _parsed(magic.encode().join(v for _, v in parts))
+        return pa.table({n: pa.array([f], t) for n, f, t in zip(FIELD_NAMES, fields or (None,) * 6, FIELD_TYPES, strict=True)})
+
+    return join
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -143,18 +172,27 @@ def reachable(links: DataFrame) -> DataFrame:
     return met
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the uncompressed WARC files in ``folder``.
+def read_archives(spark: SparkSession, folder: str, version: str = "1.1") -> DataFrame:
+    """One row per record of the WARC files in ``folder``, all of the same ``version``, 1.0 or 1.1.
+
+    Files whose names end in ``.gz`` are unpacked, each by one task; others are read in splits.
+    A file that does not begin with a record of that version raises an error.
 
     Returns ``record_id, record_type, refers_to, target_uri, payload_bytes,
     payload_digest``, the last two measured on the payload itself, or as stated for a
     revisit. A chain ends at a damaged header or at the end of the file.
     """
-    chunks = spark.read.option("lineSep", MAGIC).text(folder).select(
+    magic = f"WARC/{version}\r\n"
+    if len(magic) != len(MAGIC):
+        raise ValueError(f"unknown version {version!r}")
+    chunks = spark.read.option("lineSep", magic).text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("value")
     )
     names = "file string, split long, nth long, at long, next long, span long, whole boolean"
-    seen = chunks.mapInArrow(_candidates, f"{names}, {FIELDS}").checkpoint()
+    seen = chunks.mapInArrow(_candidates(magic.encode()), f"{names}, {FIELDS}").checkpoint()
+    other = seen.where((F.col("split") == 0) & (F.col("nth") == 0) & (F.col("span") > len(magic))).select("file").first()
+    if other:
+        raise ValueError(f"{other[0]} does not begin with a WARC/{version} record")
     splits = seen.groupBy("file", "split").agg(F.sum("span").alias("span"))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("file", "split", F.coalesce(F.sum("span").over(earlier), F.lit(0)).alias("first"), "span")
@@ -176,20 +214,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     records = marked.where(F.col("true") & F.col("whole")).select(*FIELD_NAMES)
     if spark.read.parquet(broken).isEmpty():
         return records
-    numbered = chunks.mapInArrow(_numbered, "file string, split long, nth long, value binary")
+    numbered = chunks.mapInArrow(_numbered(magic.encode()), "file string, split long, nth long, value binary")
     return records.union(
-        numbered.join(spark.read.parquet(broken), ["file", "split", "nth"]).groupBy("file", "record").applyInArrow(_joined, FIELDS).where("record_type is not null")
+        numbered.join(spark.read.parquet(broken), ["file", "split", "nth"]).groupBy("file", "record").applyInArrow(_joined(magic), FIELDS).where("record_type is not null")
     )
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split, nth = None, 0
-    for batch in batches:
-        numbers = []
-        for here in zip(batch["file"].to_pylist(), batch["split"].to_pylist(), strict=True):
-            split, nth = here, nth + 1 if here == split else 0
-            numbers.append(nth)
-        yield pa.RecordBatch.from_arrays([batch["file"], batch["split"], pa.array(numbers, pa.int64()), batch["value"]], ["file", "split", "nth", "value"])
+def _numbered(magic: bytes):
+    schema = pa.schema([("file", pa.string()), ("split", pa.int64()), ("nth", pa.int64()), ("value", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunks in _chunks(batches, magic):
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, c, strict=True)) for c in chunks], schema)
+
+    return run
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -86,6 +86,20 @@ def test_shards_hold_every_row_once(docs, none):
     assert shard_documents(none).isEmpty()
 
 
+def test_shards_stay_balanced_when_half_of_the_rows_are_one_row(spark):
+    texts = {k: _text(1 + k % 9) for k in range(1500)}
+    rows = [(7, BASE[:40])] * 3000 + [(k, texts[k % 1500]) for k in range(3000)]
+    placed = shard_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    filled, places = Counter(), defaultdict(set)
+    for r in placed:
+        filled[r["shard"]] += r["size"]
+        places[r["text_crc32"]].add(r["shard"])
+    mean = sum(filled.values()) / 16
+    assert len(placed) == 6000 and len(filled) == 16
+    assert all(abs(n - mean) < 0.06 * mean for n in filled.values())
+    assert sum(len(p) > 1 for p in places.values()) == 1  # only the large one is split
+
+
 def test_packing_keeps_whole_documents_and_conflicts_apart(docs, none):
     rows = pack_documents(docs, capacity=1000).collect()
     total = Counter()
