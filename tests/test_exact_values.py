@@ -86,3 +86,12 @@ def test_csv_keeps_blanks_quotes_and_line_feeds(spark, tmp_path):
     rows = [(" pad ", 1), ("a\nb", 2), ('q"x,y', 3)]
     write_csv_table(spark.createDataFrame(rows, "user_id string, cnt long"), str(tmp_path / "c"))
     assert sorted(map(tuple, read_csv_table(spark, str(tmp_path / "c"), "user_id string, cnt bigint").collect())) == sorted(rows)
+
+
+def test_ticks_are_written_out_after_all_shuffles(spark, tmp_path, capsys):
+    root = _clicks(spark, tmp_path, [("a", 0), ("a", 1), ("a", 30_001), ("b", 40_000_000)])
+    views = periodic_user_pv(spark, root)
+    assert dict(views.groupBy("pv").count().collect()) == {2: 3, 3: 3997}
+    views.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Exchange")
