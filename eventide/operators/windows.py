@@ -133,3 +133,45 @@ def counted_windows(
     step = closing_grid(size_ms, slide_ms, allowed_ms)
     closings = window_closings(first_arrivals(arrivals, time_col, step, arrival), size_ms, slide_ms, allowed_ms)
     return windows_on_arrival(df, closings, time_col, step, arrival).where("_open").drop("_open")
+
+
+def open_windows(
+    df: DataFrame,
+    arrivals: DataFrame,
+    size_ms: int,
+    slide_ms: int,
+    allowed_ms: int = 0,
+    time_col: str = "ts_ms",
+    arrival: tuple[str, ...] = ARRIVAL,
+) -> DataFrame:
+    """Each row once, with the starts of the first (``_first``) and last (``_last``) window open on arrival.
+
+    Later windows close later, so all between the two were open as well. Rows without an open
+    window are left out.
+    """
+    step = closing_grid(size_ms, slide_ms, allowed_ms)
+    closings = window_closings(first_arrivals(arrivals, time_col, step, arrival), size_ms, slide_ms, allowed_ms)
+    of_slot = closings.groupBy(SLOT).agg(F.collect_list(F.struct("window_start_ms", "_closed")).alias("_windows"))
+    is_open = lambda w: w["_closed"].isNull() | (F.struct(*arrival) <= w["_closed"])
+    first = F.array_min(F.filter("_windows", is_open)["window_start_ms"])
+    out = df.withColumn(SLOT, floor_to(time_col, step)).join(of_slot, SLOT)
+    return out.select(*df.columns, first.alias("_first"), floor_to(time_col, slide_ms).alias("_last")).where(F.col("_first").isNotNull())
+
+
+def views_and_visitors(ranged: DataFrame, user: str, size_ms: int, slide_ms: int) -> DataFrame:
+    """``pv`` and exact distinct users ``uv`` per window, from the rows of ``open_windows``.
+
+    A user counts in a window with the last row that the user has in it. What a row's later
+    neighbours leave to it is again a range of windows, so one scan of each user's rows settles
+    it and no table of windows and users is built. Users are cut into slices of time; a row less
+    than ``size_ms`` after a border is shown to the slice before it too.
+    """
+    slice_ms = 30 * -(-size_ms // slide_ms) * slide_ms
+    slices = F.array_distinct(F.array(floor_to("_last", slice_ms), floor_to(F.col("_last") - F.lit(size_ms), slice_ms)))
+    later = Window.partitionBy(user, "_slice").orderBy(F.col("_last").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    shown = ranged.select(user, "_first", "_last", F.explode(slices).alias("_slice"))
+    rows = shown.withColumn("_taken", F.min("_first").over(later)).where(F.col("_slice") == floor_to("_last", slice_ms))
+    start = F.explode(F.sequence("_first", "_last", F.lit(slide_ms).cast("bigint"))).alias("window_start_ms")
+    return rows.select("_taken", start).groupBy("window_start_ms").agg(
+        F.count(F.lit(1)).alias("pv"), F.count_if(F.col("_taken").isNull() | (F.col("window_start_ms") < F.col("_taken"))).alias("uv")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import assign_windows, counted_windows, to_second
+from eventide.operators.windows import assign_windows, counted_windows, open_windows, to_second, views_and_visitors
 from eventide.sources.tables import clicks, table
 
 SECOND = 1000
@@ -138,9 +138,15 @@ def views_per_visitor(counted: DataFrame) -> DataFrame:
     return out.withColumn("ratio", F.col("pv").cast("double") / F.col("uv").cast("double"))
 
 
-def window_pv_per_uv(spark: SparkSession, root: str) -> DataFrame:
+def window_pv_per_uv(spark: SparkSession, root: str, slide_ms: int = 2_000) -> DataFrame:
     """Page views per unique visitor in 10 s windows sliding by 2 s."""
-    return views_per_visitor(counted_clicks(spark, root, ["user_id"], slide_ms=2_000))
+    rows = clicks(spark, root, ["seq", "user_id", "ts_ms", "arrival_ts"])
+    ranged = open_windows(rows, arrivals(spark, root), TEN_SECONDS, slide_ms, allowed_ms=2_000)
+    counts = views_and_visitors(ranged, "user_id", TEN_SECONDS, slide_ms)
+    return counts.select(
+        "window_start_ms", (F.col("window_start_ms") + F.lit(TEN_SECONDS)).alias("window_end_ms"), "pv", "uv",
+        (F.col("pv").cast("double") / F.col("uv").cast("double")).alias("ratio"),
+    )
 
 
 WINDOW_PV_PER_UV_SQL = f"""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+import random
+import re
+
 import pandas as pd
 from compare import duck
 from conftest import data_root
@@ -111,3 +115,24 @@ def test_scalar_expressions_run_on_every_click(spark):
     root = data_root("odd")
     n = duck(root, "SELECT count(DISTINCT seq) AS n FROM page_clicks WHERE ts_ms IS NOT NULL").n[0]
     assert transforms.scalar_expressions(spark, root).count() == n
+
+
+def made_up_clicks(spark, folder, n=3_000):
+    """Clicks of a few users, many of them late and some repeated; all made up for the test."""
+    draw, start = random.Random(4), datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    rows = []
+    for k in range(n):
+        ms = draw.randrange(700_000)
+        late = draw.choice([100, 100, 100, 3_000, 9_000, 40_000])
+        rows.append((k, f"u{draw.randrange(6)}", draw.choice(["/a", "/b", "/c", None]), ms, start + datetime.timedelta(milliseconds=ms + late)))
+    spark.createDataFrame(rows + rows[:50], "seq long, user_id string, url string, ts_ms long, arrival_ts timestamp").write.parquet(f"{folder}/page_clicks.parquet")
+    return str(folder)
+
+
+def test_visitors_are_counted_without_a_table_of_windows_and_users(spark, tmp_path, capsys):
+    root = made_up_clicks(spark, tmp_path)
+    for slide_ms in (2_000, 5_000, 10_000):
+        by_pairs = windowed.views_per_visitor(windowed.counted_clicks(spark, root, ["user_id"], slide_ms=slide_ms))
+        assert sorted(windowed.window_pv_per_uv(spark, root, slide_ms).collect()) == sorted(by_pairs.collect())
+    windowed.window_pv_per_uv(spark, root).explain()
+    assert not re.search(r"hashpartitioning\(window_start_ms[^)]*user_id", capsys.readouterr().out)
