@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Running, rows_before, running_in_time
+from eventide.operators.ordered import Running, running_in_time
 from eventide.operators.windows import floor_to
 from eventide.sources.tables import actions, clicks
 
@@ -50,20 +50,23 @@ SELECT ts_ms - ts_ms % 3600000 AS hour_start_ms, count(*) AS visits, count(cart)
 def page_flow(spark: SparkSession, root: str, gap_ms: int = 10_000) -> DataFrame:
     """Moves from page to page, with a null page before the first and after the last click of a visit.
 
-    A click more than ``gap_ms`` after the user's previous one begins a new visit. Each click
-    adds a move to its page, and one from there to null, which the next click of the visit takes
-    back. So visits need not be put together, and one scan finds where they end.
+    A click more than ``gap_ms`` after the user's previous one begins a new visit. A user's
+    clicks are cut into slices of time, so a hot user spreads over many tasks. A click less than
+    ``gap_ms`` from the border is shown to the slice beyond it too, which then has all it needs.
     """
+    slice_ms = 30 * gap_ms
     viewed = clicks(spark, root, ["seq", "user_id", "url", "ts_ms"]).where(F.col("url").isNotNull())
-    placed = rows_before(viewed, ORDER, ["ts_ms", "url"], 1, ["user_id"], "_before").withColumn("_last", F.get("_before", F.lit(0)))
-    came_from = F.when(F.col("ts_ms") - F.col("_last.ts_ms") <= gap_ms, F.col("_last.url"))
-    nowhere = F.lit(None).cast("string")
-    move = lambda a, b, n: F.struct(a.alias("url"), b.alias("next_url"), n.alias("n"))
-    changes = placed.withColumn("_from", came_from).select("user_id", F.inline(F.array(
-        move(F.col("_from"), F.col("url"), F.lit(1)), move(F.col("url"), nowhere, F.lit(1)),
-        move(F.col("_from"), nowhere, F.when(F.col("_from").isNull(), 0).otherwise(-1)),
-    )))
-    users = changes.groupBy("url", "next_url", "user_id").agg(F.sum("n").alias("moves")).where("moves > 0")
+    slices = F.array_distinct(F.array(*[floor_to(F.col("ts_ms") + F.lit(d), slice_ms) for d in (-gap_ms, 0, gap_ms)]))
+    by_user = Window.partitionBy("user_id", "_slice").orderBy(*ORDER)
+    placed = viewed.withColumn("_slice", F.explode(slices)).select(
+        "user_id", "url", "ts_ms", "_slice", F.lag(F.struct("ts_ms", "url")).over(by_user).alias("_before"), F.lead("ts_ms").over(by_user).alias("_next")
+    ).where(F.col("_slice") == floor_to("ts_ms", slice_ms))
+    came_from = F.when(F.col("ts_ms") - F.col("_before.ts_ms") <= gap_ms, F.col("_before.url"))
+    goes_on = F.coalesce(F.col("_next") - F.col("ts_ms") <= gap_ms, F.lit(False))
+    move = lambda a, b: F.struct(a.alias("url"), b.alias("next_url"))
+    arrival, end = move(came_from, F.col("url")), move(F.col("url"), F.lit(None).cast("string"))
+    moves = placed.select("user_id", F.inline(F.when(goes_on, F.array(arrival)).otherwise(F.array(arrival, end))))
+    users = moves.groupBy("url", "next_url", "user_id").agg(F.count("*").alias("moves"))
     return users.groupBy("url", "next_url").agg(F.sum("moves").alias("moves"), F.count("*").alias("users"))
 
 

@@ -7,10 +7,10 @@ import random
 import re
 
 import pandas as pd
-from compare import duck
+from compare import assert_same, duck
 from conftest import data_root
 
-from eventide.plans import aggregates, joins, transforms, windowed
+from eventide.plans import aggregates, joins, transforms, visits, windowed
 
 
 def _reconcile_model(app: pd.DataFrame, prov: pd.DataFrame, wait: int = 5000) -> list[tuple]:
@@ -136,3 +136,11 @@ def test_visitors_are_counted_without_a_table_of_windows_and_users(spark, tmp_pa
         assert sorted(windowed.window_pv_per_uv(spark, root, slide_ms).collect()) == sorted(by_pairs.collect())
     windowed.window_pv_per_uv(spark, root).explain()
     assert not re.search(r"hashpartitioning\(window_start_ms[^)]*user_id", capsys.readouterr().out)
+
+
+def test_page_flow_shuffles_the_clicks_once_after_their_copies_are_gone(spark, tmp_path, capsys):
+    root = made_up_clicks(spark, tmp_path)
+    assert_same(visits.page_flow(spark, root), root, visits.PAGE_FLOW_SQL)
+    visits.page_flow(spark, root).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 4 and "Join" not in plan
