@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ KINDS = ("assign", "access", "hex", "network")
 #: Characters shown to the network: before a candidate, of its start and end, and after it.
 BEFORE, HEAD, TAIL, AFTER = 24, 28, 12, 8
 WINDOW = BEFORE + HEAD + TAIL + AFTER + 2
+#: Findings on which one task trains the network in each pass.
+PART = 8_000
 
 Span = tuple[str, int, int]
 
@@ -105,69 +107,108 @@ class SecretNetwork:
         return _sigmoid(self.slope * np.concatenate([np.zeros(0), *raw]) + self.shift)
 
 
-def _trained(codes: np.ndarray, secret: np.ndarray, rounds: int = 12, width: int = 5, size: int = 8, n_filters: int = 24) -> SecretNetwork:
+def _untrained(width: int = 5, size: int = 8, n_filters: int = 24) -> list[np.ndarray]:
+    """Vectors, filters, offsets and weights to begin with, then Adam's means and squares for each."""
     draw = np.random.default_rng(11)
     parts = [draw.normal(0, 0.5, (129, size)), draw.normal(0, 0.2, (width * size, n_filters)), np.zeros(n_filters), np.zeros(2 * n_filters + 1)]
-    mean, square, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
-    for _ in range(rounds):
-        order = draw.permutation(len(codes))
-        for k in range(0, len(order), 128):
-            x, y = codes[order[k : k + 128]], secret[order[k : k + 128]]
-            net = SecretNetwork(*parts)
-            spread, active, pooled = net._layers(x)
-            gap = (_sigmoid(pooled @ net.weights) - y) / len(y)
-            back = np.broadcast_to((gap[:, None] * net.weights[n_filters:-1])[:, None] / active.shape[1], active.shape).copy()
-            peaks = active.argmax(axis=1)
-            back[np.arange(len(x))[:, None], peaks, np.arange(n_filters)] += gap[:, None] * net.weights[:n_filters]
-            back *= active > 0
-            vectors = np.zeros_like(parts[0])
-            seen = np.lib.stride_tricks.sliding_window_view(x, width, axis=1)
-            np.add.at(vectors, seen.ravel(), (back @ net.filters.T).reshape(-1, size))
-            grads = [vectors, np.tensordot(spread, back, ((0, 1), (0, 1))), back.sum(axis=(0, 1)), pooled.T @ gap]
-            step += 1
-            for p, g, m, s in zip(parts, grads, mean, square, strict=True):  # Adam
-                m += 0.1 * (g + 1e-4 * p - m)
-                s += 0.001 * (g * g - s)
-                p -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
-    return SecretNetwork(*parts)
-
-
-def _calibrated(raw: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Slope and shift of the logistic curve from outputs to ``truth``, kept close to 1 and 0."""
+    return parts + [np.zeros_like(p) for p in parts * 2]
+
+
+def _trained(state: list[np.ndarray], step: int, codes: np.ndarray, secret: np.ndarray) -> int:
+    """Change ``state`` by one pass over all windows; returns the number of steps so far."""
+    parts, mean, square = state[:4], state[4:8], state[8:]
+    size, n_filters = parts[0].shape[1], len(parts[2])
+    width = len(parts[1]) // size
+    order = np.random.default_rng(step).permutation(len(codes))
+    for k in range(0, len(order), 128):
+        x, y = codes[order[k : k + 128]], secret[order[k : k + 128]]
+        net = SecretNetwork(*parts)
+        spread, active, pooled = net._layers(x)
+        gap = (_sigmoid(pooled @ net.weights) - y) / len(y)
+        back = np.broadcast_to((gap[:, None] * net.weights[n_filters:-1])[:, None] / active.shape[1], active.shape).copy()
+        peaks = active.argmax(axis=1)
+        back[np.arange(len(x))[:, None], peaks, np.arange(n_filters)] += gap[:, None] * net.weights[:n_filters]
+        back *= active > 0
+        vectors = np.zeros_like(parts[0])
+        seen = np.lib.stride_tricks.sliding_window_view(x, width, axis=1)
+        np.add.at(vectors, seen.ravel(), (back @ net.filters.T).reshape(-1, size))
+        grads = [vectors, np.tensordot(spread, back, ((0, 1), (0, 1))), back.sum(axis=(0, 1)), pooled.T @ gap]
+        step += 1
+        for p, g, m, s in zip(parts, grads, mean, square, strict=True):  # Adam
+            m += 0.1 * (g + 1e-4 * p - m)
+            s += 0.001 * (g * g - s)
+            p -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+    return step
+
+
+def _one_pass(state: list[np.ndarray], step: int):
+    """Trains a copy of ``state`` on one part of the findings, and returns its numbers by their places."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows, own = table.sort_by("window"), [p.copy() for p in state]
+        after = _trained(own, step, _codes(rows["window"].to_pylist()), rows["secret"].to_numpy().astype(float))
+        values = np.concatenate([p.ravel() for p in own])
+        return pa.table({"at": np.arange(len(values)), "value": values, "n": np.full(len(values), float(len(rows))), "step": np.full(len(values), after)})
+
+    return run
+
+
+def _calibrated(raw: np.ndarray, truth: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Slope and shift of the logistic curve from outputs to ``truth``, each counted ``times``, kept close to 1 and 0."""
     x = np.c_[raw, np.ones(len(raw))]
     start = np.array([1.0, 0.0])
-    loss = lambda w: (np.logaddexp(0, x @ w) - truth * (x @ w)).sum() + ((w - start) ** 2).sum() / 2
+    loss = lambda w: (times * (np.logaddexp(0, x @ w) - truth * (x @ w))).sum() + ((w - start) ** 2).sum() / 2
     w = start
     for _ in range(30):
         p = _sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), x.T @ (p - truth) + w - start)
+        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + np.eye(2), x.T @ (times * (p - truth)) + w - start)
         while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
             step = step / 2
         w = w - step
     return w
 
 
-def fit_secret_network(findings: DataFrame, recall: float = 0.98, fit_findings: int = 6_000) -> SecretNetwork | None:
-    """Train on ``findings (window, secret)``, windows as made by ``window`` with ``secret`` true or false.
+def fit_secret_network(findings: DataFrame, recall: float = 0.98, passes: int = 12) -> SecretNetwork | None:
+    """Train on all ``findings (window, secret)``, windows as made by ``window`` with ``secret`` true or false.
 
-    Equal windows count once, as a secret if one of them is. At most ``fit_findings`` of either
-    label are used, drawn by a hash. A quarter of them is held out to calibrate the network
-    and to find the highest threshold that keeps ``recall`` of the secrets. Without eight
-    findings of both labels there is no network.
+    Equal windows count once, as a secret if one of them is. A quarter of them, chosen by a
+    hash, is held out to calibrate the network and to find the highest threshold that keeps
+    ``recall`` of the secrets. The others are dealt out in parts of about ``PART``; in each pass
+    every part trains the network further on its own, and the results are averaged. Without
+    eight findings of both labels there is no network.
     """
-    known = findings.where("window is not null and secret is not null").groupBy("window").agg(F.max("secret").alias("secret")).persist()
-    drawn = [known.where(of).orderBy(F.xxhash64("window"), "window").limit(fit_findings).collect() for of in ("secret", "not secret")]
-    known.unpersist()
-    if min(map(len, drawn)) < 8:
+    known = findings.where("window is not null and secret is not null").groupBy("window").agg(F.max("secret").alias("secret"))
+    known = known.withColumn("draw", F.pmod(F.xxhash64("window"), F.lit(1 << 40))).persist()
+    n = {r["secret"]: r["count"] for r in known.groupBy("secret").count().collect()}
+    if min(n.get(True, 0), n.get(False, 0)) < 8:
+        known.unpersist()
         return None
-    rows = [r for some in drawn for r in some]
-    held = np.array([k % 4 == 0 for some in drawn for k in range(len(some))])
-    codes, secret = _codes([r["window"] for r in rows]), np.array([r["secret"] for r in rows], float)
-    net = _trained(codes[~held], secret[~held])
-    raw, truth = net._layers(codes[held])[2] @ net.weights, secret[held]
-    slope, shift = _calibrated(raw, truth)
-    secrets = np.sort(_sigmoid(slope * raw + shift)[truth == 1])
-    return SecretNetwork(net.vectors, net.filters, net.offsets, net.weights, float(slope), float(shift), float(secrets[int((1 - recall) * len(secrets))]))
+    parts = -(-sum(n.values()) // PART)
+    fit = known.where("draw % 4 != 0").withColumn("part", (F.floor(F.col("draw") / 4) % parts).cast("int"))
+    fit = fit.repartition(parts, "part").persist()
+    state, step = _untrained(), 0
+    for _ in range(passes):
+        trained = fit.groupBy("part").applyInArrow(_one_pass(state, step), "at long, value double, n double, step long")
+        mean = trained.groupBy("at").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value"), F.max("step").alias("step")).toPandas().sort_values("at")
+        ends = np.cumsum([p.size for p in state])[:-1]
+        state, step = [v.reshape(p.shape) for v, p in zip(np.split(mean["value"].to_numpy(), ends), state, strict=True)], int(mean["step"].max())
+    net = SecretNetwork(*state[:4])
+
+    def outputs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for some in (batch.iloc[k : k + 1024] for k in range(0, len(batch), 1024)):
+                yield pd.DataFrame({"raw": np.floor(net._layers(_codes(list(some["window"])))[2] @ net.weights * 100) / 100, "secret": some["secret"].array})
+
+    # All held-out outputs, counted in steps of 0.01.
+    held = known.where("draw % 4 = 0").select("window", "secret").mapInPandas(outputs, "raw double, secret boolean")
+    seen = held.groupBy("raw", "secret").count().toPandas().sort_values("raw")
+    fit.unpersist()
+    known.unpersist()
+    raw, truth, times = seen["raw"].to_numpy(), seen["secret"].to_numpy().astype(float), seen["count"].to_numpy()
+    slope, shift = _calibrated(raw, truth, times)
+    found = np.cumsum(times * truth)
+    lowest = raw[np.searchsorted(found, (1 - recall) * found[-1], side="right")] if len(found) and found[-1] else 0.0
+    return replace(net, slope=float(slope), shift=float(shift), threshold=float(_sigmoid(slope * lowest + shift)))
 
 
 def labelled_by_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
