@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import joins, running, sequences
 from eventide.plans.dashboard import DAY_SO_FAR_SQL
-from eventide.streaming import dashboard, logins, payments, rules, timers
+from eventide.streaming import dashboard, keyed, logins, payments, rules, timers
 from eventide.streaming.keyed import start_table
 
 DAYS = 11 * 86_400_000
@@ -69,6 +69,24 @@ def test_payments_that_come_too_late_are_reported_once(spark, tmp_path):
     )
 
 
+def test_many_orders_share_their_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "GROUPS", 3)
+    # Made-up orders; every second one gets its notice, and a row without an order moves time on.
+    app = [(f"o{k}", "app", None, 100_000 + 7 * k, 0) for k in range(200)]
+    notices = [(f"o{k}", "pay", "success", 101_000 + 7 * k, 1) for k in range(0, 200, 2)]
+    schema = "order_id string, channel string, status string, ts_ms long, side int"
+    timers_set = 0
+    for part in (app + notices, [(None, None, None, 900_000, 0)]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        rows = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        query = start_table(payments.payment_stream(rows.where("side = 0"), rows.where("side = 1")), str(tmp_path))
+        query.awaitTermination()
+        timers_set += sum(p["stateOperators"][0]["customMetrics"]["numRegisteredTimers"] for p in query.recentProgress)
+    want = [(f"o{k}", "app_only" if k % 2 else "matched", 100_000 + 7 * k, None if k % 2 else 101_000 + 7 * k, None if k % 2 else "success") for k in range(200)]
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "rows")).collect())) == sorted(want)
+    assert 0 < timers_set < 20
+
+
 def test_follow_ups_in_event_time(spark, root, tmp_path):
     rows = spark.read.parquet(f"{root}/page_clicks.parquet").select("seq", "user_id", "ts_ms", "arrival_ts")
     build = lambda s: timers.follow_up_stream(s.withColumn("time", F.timestamp_millis("ts_ms")), "time", delay="2 days")
