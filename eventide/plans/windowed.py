@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import assign_windows, counted_windows, open_windows, to_second, views_and_visitors
-from eventide.sources.tables import clicks, table
+from eventide.sources.tables import clicks, one_per_seq, table
 
 SECOND = 1000
 TEN_SECONDS = 10_000
@@ -301,10 +301,9 @@ SELECT user_id, window_start_ms, window_end_ms, count(*) AS cnt FROM win GROUP B
 
 def table_aggregate_top2(spark: SparkSession, root: str) -> DataFrame:
     """The two largest per-user click counts of each 10 s window, with ranks 1 and 2."""
-    base = clicks(spark, root, ["seq", "user_id", "ts_ms"])
-    counts = assign_windows(base, "ts_ms", TEN_SECONDS).groupBy("window_end_ms", "user_id").agg(
-        F.count(F.lit(1)).alias("value")
-    )
+    rows = table(spark, root, "page_clicks", ["seq", "user_id", "ts_ms"]).where(F.col("ts_ms").isNotNull())
+    base = one_per_seq(assign_windows(rows, "ts_ms", TEN_SECONDS), ("window_end_ms", "user_id"))
+    counts = base.groupBy("window_end_ms", "user_id").agg(F.count(F.lit(1)).alias("value"))
     ranked = top_n(counts, ["window_end_ms"], "user_id", 2, value="value")
     return ranked.select("window_end_ms", "value", "rank")
 

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import use_utc
+from eventide.session import slice_count, use_utc
+
+#: Rows that a task de-duplicates at once, about.
+TASK_ROWS = 500_000
 
 
 def table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -20,14 +23,18 @@ def table(spark: SparkSession, root: str, name: str, columns: list[str] | None =
     return df.select(*columns) if columns else df
 
 
-def one_per_seq(df: DataFrame) -> DataFrame:
+def one_per_seq(df: DataFrame, together: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Drop replayed copies: rows sharing a ``seq`` are identical, so keep one of each.
 
     Copies are whole-row duplicates, so this is ``distinct`` over the selected columns: a
-    hash aggregation with a map-side partial step, so even a seq that is replayed very
-    often collapses before the shuffle, and no sort is needed (keeping "any one row per
-    seq" would need a sort-based aggregate for string columns).
+    hash aggregation without a sort (keeping "any one row per seq" would need a sort-based
+    aggregate for string columns). Its memory grows with the rows of a task, so a large table
+    is dealt to more tasks. There the rows with equal values in ``together`` share a task, and
+    a count by these columns needs no further shuffle. They must be the same for all copies.
     """
+    tasks = df.count() // TASK_ROWS + 1
+    if tasks > 1:
+        df = df.repartition(max(tasks, slice_count(df.sparkSession)), *together)
     return df.distinct()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -12,6 +13,8 @@ from eventide.functions.text import register_string_hash, split_dropping_trailin
 from eventide.operators.machine import run_machine
 from eventide.operators import windows
 from eventide.operators.ordered import Running, rows_before, running, running_in_time
+from eventide.plans.windowed import table_aggregate_top2
+from eventide.sources import tables
 
 
 def _brute_running(rows, key, order):
@@ -161,3 +164,14 @@ def test_string_hash_matches_jvm_rule_on_random_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     for r in df.select("s", string_hash("s").alias("h")).collect():
         assert r["h"] == jvm_hash(r["s"])
+
+
+def test_a_large_table_is_counted_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 50)
+    # Made-up clicks of two windows; each comes twice.
+    clicks = [(k, f"u{k % (3 + k % 2)}", k * 40) for k in range(400)]
+    spark.createDataFrame(clicks * 2, "seq long, user_id string, ts_ms long").write.parquet(str(tmp_path / "page_clicks.parquet"))
+    users = Counter((ts // 10_000 * 10_000 + 10_000, user) for _, user, ts in clicks)
+    want = [(end, n, k) for end in {e for e, _ in users} for k, n in enumerate(sorted((n for (e, _), n in users.items() if e == end), reverse=True)[:2], 1)]
+    assert sorted(map(tuple, table_aggregate_top2(spark, str(tmp_path)).collect())) == sorted(want)
+    assert tables.clicks(spark, str(tmp_path), ["seq", "user_id", "ts_ms"]).rdd.getNumPartitions() == 17
