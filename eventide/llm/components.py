@@ -18,15 +18,14 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     ensure_checkpoint_dir(links.sparkSession)
     one = links.where(F.col(a) != F.col(b)).select(F.col(a).alias("node"), F.col(b).alias("other"))
-    both = one.union(one.select(F.col("other"), F.col("node"))).distinct().checkpoint()
-    labels = both.groupBy("node").agg(F.min("other").alias("near"))
-    labels = labels.select("node", F.least("node", "near").alias("component")).checkpoint()
+    ends = F.explode(F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x in ("node", "other") for y in ("node", "other")]))
+    # Each node is its own neighbour too, so one grouping gives its old and its new label.
+    both = one.select(ends.alias("link")).select("link.*").distinct().checkpoint()
+    labels = both.groupBy("node").agg(F.min("other").alias("component")).checkpoint()
     while True:
         of_other = labels.select(F.col("node").alias("other"), F.col("component").alias("near"))
-        offered = both.join(of_other, "other").groupBy("node").agg(F.min("near").alias("near"))
-        hooked = labels.join(offered, "node").select(
-            "node", F.col("component").alias("was"), F.least("component", "near").alias("next")
-        )
+        own = F.max(F.when(F.col("node") == F.col("other"), F.col("near")))
+        hooked = both.join(of_other, "other").groupBy("node").agg(own.alias("was"), F.min("near").alias("next"))
         onward = labels.select(F.col("node").alias("next"), F.col("component").alias("onward"))
         moved = hooked.join(onward, "next", "left").select(
             "node", "was", F.least("next", "onward").alias("component")

@@ -3,9 +3,9 @@
 Each distinct text gets a SetSketch: per register the minimum of exponential hash values
 over its shingles, on a logarithmic scale and cut to a whole number. Registers are read in
 bands; texts that agree on a band are put in touch, and texts in touch, directly or through
-others, form a neighbourhood. Inside a neighbourhood the registers of two texts give a joint
-maximum-likelihood estimate of their similarity, and every pair that is not clearly below
-the threshold is settled on the full shingle sets.
+others, form a neighbourhood. In a small one all pairs are settled on the full shingle sets.
+In a larger one the registers of two texts first give a joint maximum-likelihood estimate of
+their similarity, and only pairs that are clearly below the threshold are left out.
 
 Nothing is limited in number. A neighbourhood too large for one task is cut into blocks,
 and every pair of blocks is compared.
@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
@@ -34,6 +34,8 @@ BASE = 1.001
 LARGEST = 65_535
 #: Shingles that one block of a neighbourhood may hold.
 BLOCK_SHINGLES = 2_000_000
+#: Up to so many texts, comparing their full sets takes less time than sketching them.
+COMPARED_AT_ONCE = 32
 
 #: Shingles sketched at once, and values drawn at once for them.
 PORTION, DRAWS = 1 << 17, 1 << 17
@@ -154,36 +156,25 @@ def _sketched(size: int):
     return run
 
 
-def _shingled(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                sets = [shingle_hashes(word_hashes(t.as_py()), size).tobytes() for t in part["text"]]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-    return run
-
-
-def _linked(percent: int):
-    """Links that join up all pairs of one block pair with 100 * intersection >= percent * union."""
+def _linked(size: int, percent: int):
+    """Links from the smallest id to all others that pairs of one block pair with 100 * intersection >= percent * union join up."""
     spread = 5 * np.sqrt(percent * (100 - percent) / 1e4 / REGISTERS)
     floor = percent / 100 - spread - 0.02
 
     def run(table: pa.Table) -> pa.Table:
         ids, side = table["doc_id"].to_numpy(), table["block"].to_numpy()
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]]
+        sets = [shingle_hashes(word_hashes(text.as_py()), size) for text in table["text"]]
         n = np.array([len(s) for s in sets])
-        registers = sketches(sets)
+        registers = sketches(sets) if len(ids) > COMPARED_AT_ONCE else None
         apart = side.min() != side.max()
         group = np.arange(len(ids))
-        links = []
         for a in range(len(ids)):
-            near = (group != group[a]) & (np.minimum(n, n[a]) * 100 >= percent * np.maximum(n, n[a]))
+            near = (group != group[a]) & (n > 0) & (np.minimum(n, n[a]) * 100 >= percent * np.maximum(n, n[a]))
             near &= side != side[a] if apart else np.arange(len(ids)) > a
             if apart and side[a] != side.min():
                 continue
             rest = np.flatnonzero(near)
-            if len(rest):
+            if len(rest) and registers is not None:
                 rest = rest[estimated_similarity(registers[a], registers[rest], n[a], n[rest]) >= floor]
             if not len(rest):
                 continue
@@ -191,10 +182,11 @@ def _linked(percent: int):
             at = np.minimum(np.searchsorted(sets[a], both), n[a] - 1)
             shared = np.add.reduceat((sets[a][at] == both).astype(np.int64), np.r_[0, np.cumsum(n[rest])[:-1]])
             for b in rest[100 * shared >= percent * (n[a] + n[rest] - shared)]:
-                if group[b] != group[a]:
-                    links.append((ids[a], ids[b]))
-                    group[group == group[b]] = group[a]
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+                group[group == group[b]] = group[a]
+        least = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(least, group, ids)
+        linked = ids != least[group]
+        return pa.table({"a": ids[linked], "b": least[group][linked]})
 
     return run
 
@@ -211,28 +203,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = plain.mapInArrow(_sketched(shingle_words), "doc_id long, print binary, n_shingles long, bands array<long>").checkpoint()
 
-    worded = known.where("n_shingles > 0")
-    texts = worded.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    firsts = worded.join(texts, "print").where("doc_id = first").dropDuplicates(["print"])
-    banded = firsts.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    touch = banded.join(heads, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).where("a != b").distinct()
-    hoods = connected_components(touch)
-
-    sets = plain.join(hoods.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    weights = hoods.join(firsts.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
-    )
+    texts = known.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("first"))
+    firsts = known.join(texts.select("print", F.col("first").alias("doc_id")), ["print", "doc_id"]).dropDuplicates(["print", "doc_id"])
+    banded = firsts.select("doc_id", F.explode("bands").alias("band"))
+    head = F.first("doc_id").over(Window.partitionBy("band").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hoods = connected_components(banded.select(F.col("doc_id").alias("a"), head.alias("b")))
+
+    sizes = known.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
+    weights = hoods.join(sizes, "node").groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = hoods.join(weights, "component").select(
         F.col("node").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
     )
-    shingled = sets.select("doc_id", "text").mapInArrow(_shingled(shingle_words), "doc_id long, shingles binary")
     # With one block, its pairs are compared there; with more, each block meets itself and every other.
     met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "block").alias("low"), F.greatest(k, "block").alias("high")))
     links = (
-        shingled.join(placed.withColumn("met", F.explode(met)), "doc_id")
-        .select("doc_id", "shingles", "block", "component", "met.low", "met.high")
-        .groupBy("component", "low", "high").applyInArrow(_linked(percent), "a long, b long")
+        plain.join(placed, "doc_id").dropDuplicates(["doc_id"]).withColumn("met", F.explode(met))
+        .select("doc_id", "text", "block", "component", "met.low", "met.high")
+        .groupBy("component", "low", "high").applyInArrow(_linked(shingle_words, percent), "a long, b long")
     )
     groups = connected_components(links)
 

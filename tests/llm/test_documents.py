@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,3 +250,18 @@ def test_sketches_estimate_similarity(monkeypatch):
     monkeypatch.setattr(near_duplicates, "PORTION", 100)
     monkeypatch.setattr(near_duplicates, "DRAWS", 3000)
     assert (found == near_duplicates.sketches(sets)).all()
+
+
+def test_small_neighbourhoods_need_no_sketches(monkeypatch):
+    texts = [(9, BASE), (4, _text(120)), (7, BASE + " more"), (2, "more " + BASE), (5, _text(60)), (8, "one two")]
+    for blocks in [0, 0, 0, 0, 0, 0], [0, 0, 1, 1, 1, 1]:
+        table = pa.table({"doc_id": [k for k, _ in texts], "text": [t for _, t in texts], "block": blocks})
+        with monkeypatch.context() as patch:
+            patch.setattr(near_duplicates, "COMPARED_AT_ONCE", 1)
+            sketched = near_duplicates._linked(3, 85)(table).to_pylist()
+            patch.setattr(near_duplicates, "COMPARED_AT_ONCE", 6)
+            patch.setattr(near_duplicates, "sketches", None)
+            full = near_duplicates._linked(3, 85)(table).to_pylist()
+        assert {(x["a"], x["b"]) for x in full} == {(9, 2), (7, 2)} and full == sketched
+    blank = pa.table({"doc_id": [1, 2], "text": pa.array([None, ""], pa.string()), "block": [0, 0]})
+    assert near_duplicates._linked(3, 85)(blank).num_rows == 0
