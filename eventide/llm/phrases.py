@@ -1,9 +1,11 @@
 """Phrases whose words stand together more often than chance would have it.
 
 Two passes read the texts. The first counts words, and two and three words in a row in a table
-of fixed size that never counts them too low. The second takes the words from each position
-on, up to where two or three in a row are too rare for a phrase, and adds up equal runs. All runs are then dealt
-out in word order, so that those with the same leading words come together, also where
+that never counts them too low. The table has cells in proportion to the text, so that it leaves out
+as many of the rare ones however long the text is. The second pass takes the words from each position
+on, up to where two or three in a row are too rare for a phrase, and adds up equal runs. It has one task
+for each core: every task writes most of the frequent phrases, so more tasks would write them more often.
+All runs are then dealt out in word order, so that those with the same leading words come together, also where
 they are too many for one task. There a multikey quicksort splits them three ways by one
 word after another: the size of an equal part is the count of a phrase, and parts that are
 too small are not looked into.
@@ -11,6 +13,7 @@ too small are not looked into.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +27,12 @@ from eventide.session import work_dir
 
 #: Marks that end a piece of text; no phrase reaches across them.
 MARKS = b".,;:!?\n\x0b\x0c\r"
-#: Cells of the table for two words in a row, and as many for three; and how many of them travel in one row.
-CELLS, CHUNK = 1 << 24, 1 << 14
-#: Bytes of text handled at once, different words a task keeps, and runs that one task sorts.
-PORTION_BYTES, KEPT_WORDS, SORTED_RUNS = 1 << 22, 400_000, 500_000
+#: Parts in which the table of two and three words in a row is added up; so many that a row with one stays small.
+SLICES = 4096
+#: Bytes of text handled at once, and runs that one task sorts.
+PORTION_BYTES, SORTED_RUNS = 1 << 22, 500_000
+#: Different words, places in the table and different runs that a task keeps before it writes them.
+KEPT_WORDS, KEPT_CELLS, KEPT_RUNS = 400_000, 3_000_000, 500_000
 
 _TO_BREAK = bytes.maketrans(MARKS, b"." * len(MARKS))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +43,7 @@ class _Words(dict):
 
     def __init__(self, lang: str):
         super().__init__()
+        self.lang = lang
         self.seed = xxhash.xxh3_64_intdigest(lang)
         self.words: list[bytes] = []
         self.prints: list[int] = []
@@ -49,8 +55,18 @@ class _Words(dict):
         self.prints.append(xxhash.xxh3_64_intdigest(word, self.seed))
         return number
 
-    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts; and the cells of the two and the three words that begin at each, -1 for none."""
+    def only(self, numbers: np.ndarray) -> _Words:
+        """The words with these ascending numbers, 0 first, numbered anew in the same order."""
+        kept = _Words(self.lang)
+        for number in numbers[1:]:
+            kept[self.words[number]]
+        return kept
+
+    def read(self, texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers of all texts; and the cells of the two and the three words that begin at each, -1 for none.
+
+        Each of the two kinds has ``size`` cells.
+        """
         words = b".".join(texts).lower().translate(_TO_BREAK).replace(b".", b" . ").split()
         words.append(b".")
         ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
@@ -59,8 +75,8 @@ class _Words(dict):
         pair = ((prints[:-1] * _MIX) ^ (prints[1:] >> np.uint64(7))) * _MIX
         three = ((pair[:-1] * _MIX) ^ (prints[2:] >> np.uint64(7))) * _MIX
         cells = np.full((2, len(ids)), -1)
-        cells[0, :-1] = np.where(inside[:-1] & inside[1:], (pair >> np.uint64(32)).astype(np.int64) % CELLS, -1)
-        cells[1, :-2] = np.where((cells[0, :-2] >= 0) & inside[2:], (three >> np.uint64(32)).astype(np.int64) % CELLS + CELLS, -1)
+        cells[0, :-1] = np.where(inside[:-1] & inside[1:], (pair >> np.uint64(24)).astype(np.int64) % size, -1)
+        cells[1, :-2] = np.where((cells[0, :-2] >= 0) & inside[2:], (three >> np.uint64(24)).astype(np.int64) % size + size, -1)
         return ids, cells
 
 
@@ -78,14 +94,27 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[byt
     yield from held.items()
 
 
-def _counted(least: int):
+def _table_size(text_bytes: int, least: int) -> int:
+    """Cells for two words in a row, and as many for three: so many that rare ones seldom reach ``least`` together."""
+    return 4 * SLICES * (text_bytes // (2 * least * SLICES) + 4)  # whole bytes of bits in each slice
+
+
+def _counted(least: int, size: int):
     """Counts of words, and of two and three in a row by cell. Beyond ``least`` a cell's count need not be known."""
-    kind = np.min_scalar_type(least)
+    kind, width = np.min_scalar_type(least), 2 * size // SLICES
+
+    def added_cells(held: list[np.ndarray]) -> pa.RecordBatch:
+        at, n = np.unique(np.concatenate(held), return_counts=True)
+        n = np.minimum(n, least).astype(kind)
+        ends = np.searchsorted(at, np.arange(SLICES + 1) * width)
+        used = np.flatnonzero(np.diff(ends))
+        parts = [slice(ends[k], ends[k + 1]) for k in used]
+        return _row_batch(slice=used, steps=[_steps(at[p] - k * width, width) for k, p in zip(used, parts, strict=True)], counts=[n[p].tobytes() for p in parts])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies: dict[str, _Words] = {}
         totals: dict[str, np.ndarray] = {}
-        rows = np.zeros(2 * CELLS, kind)
+        held: list[np.ndarray] = []
 
         def words_so_far() -> Iterator[pa.RecordBatch]:
             for lang, known in vocabularies.items():
@@ -93,45 +122,56 @@ def _counted(least: int):
 
         for lang, texts in _portions(batches):
             known = vocabularies.setdefault(lang, _Words(lang))
-            ids, cells = known.read(texts)
+            ids, cells = known.read(texts, size)
             found = np.bincount(ids, minlength=len(known.words))
             found[: len(totals.get(lang, ()))] += totals.get(lang, np.zeros(0, np.int64))
             totals[lang] = found
-            at, n = np.unique(cells[cells >= 0], return_counts=True)
-            rows[at] = np.minimum(rows[at].astype(np.int64) + n, least)
+            held.append(cells[cells >= 0])
+            if sum(map(len, held)) > KEPT_CELLS:
+                yield added_cells(held)
+                held = []
             if sum(len(v.words) for v in vocabularies.values()) > KEPT_WORDS:
                 yield from words_so_far()
                 vocabularies, totals = {}, {}
         yield from words_so_far()
-        parts = rows.reshape(-1, CHUNK)
-        used = np.flatnonzero(parts.any(axis=1))
-        yield _row_batch(chunk=used, counts=[parts[k].tobytes() for k in used])
+        if held:
+            yield added_cells(held)
 
     return run
 
 
-COUNTED = "lang string, word binary, n long, chunk int, counts binary"
+COUNTED = "lang string, word binary, n long, slice int, steps binary, counts binary"
 
 
 def _row_batch(**columns) -> pa.RecordBatch:
-    kinds = {"lang": pa.string(), "word": pa.binary(), "n": pa.int64(), "chunk": pa.int32(), "counts": pa.binary()}
+    kinds = {"lang": pa.string(), "word": pa.binary(), "n": pa.int64(), "slice": pa.int32(), "steps": pa.binary(), "counts": pa.binary()}
     size = len(next(iter(columns.values())))
     return pa.RecordBatch.from_arrays([pa.array(columns[c], k) if c in columns else pa.nulls(size, k) for c, k in kinds.items()], list(kinds))
 
 
-def _summed(least: int):
-    """For each chunk of cells, a bit for each that reaches ``least`` over all tasks."""
-    kind = np.min_scalar_type(least)
+def _steps(ascending: np.ndarray, width: int) -> bytes:
+    """The steps between numbers below ``width``, all lowest bytes first: the higher ones are mostly 0 and compress well."""
+    kind = np.min_scalar_type(width)
+    return np.diff(ascending, prepend=0).astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()
+
+
+def _from_steps(data: bytes, width: int) -> np.ndarray:
+    kind = np.min_scalar_type(width)
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).ravel(), dtype=np.int64)
+
+
+def _summed(least: int, size: int):
+    """For each slice of the table, a bit for each cell that reaches ``least`` over all tasks, compressed."""
+    kind, width = np.min_scalar_type(least), 2 * size // SLICES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"], strict=True):
-                total = totals.setdefault(chunk, np.zeros(CHUNK, np.int64))
-                np.minimum(total + np.frombuffer(counts.as_py(), kind), least, out=total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.int32()), pa.array([np.packbits(t >= least).tobytes() for t in totals.values()], pa.binary())], ["chunk", "bits"]
-        )
+            for part, steps, counts in zip(batch["slice"].to_pylist(), batch["steps"], batch["counts"], strict=True):
+                total, at = totals.setdefault(part, np.zeros(width, kind)), _from_steps(steps.as_py(), width)
+                total[at] = np.minimum(total[at].astype(np.int64) + np.frombuffer(counts.as_py(), kind), least)
+        bits = [zlib.compress(np.packbits(t >= least).tobytes(), 1) for t in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(bits, pa.binary())], ["slice", "bits"])
 
     return run
 
@@ -146,16 +186,24 @@ def _added_up(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return runs[first], np.add.reduceat(counts, first)
 
 
-def _runs(frequent, longest: int):
+def _runs(frequent, size: int, longest: int):
     """Runs of up to ``longest`` words in which any two and three may be frequent, with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(frequent.value, np.uint8)
+        bits = np.zeros((SLICES, size // (4 * SLICES)), np.uint8)
+        for part, data in frequent.value.items():
+            bits[part] = np.frombuffer(zlib.decompress(data), np.uint8)
+        bits = bits.ravel()
         vocabularies: dict[str, _Words] = {}
         held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        room = KEPT_WORDS
 
-        def so_far() -> Iterator[pa.RecordBatch]:
+        def written(up_to: float) -> Iterator[pa.RecordBatch]:
+            """Runs found at most so often; the others stay."""
             for lang, (runs, counts) in held.items():
+                rare = counts <= up_to
+                held[lang] = runs[~rare], counts[~rare]
+                runs, counts = runs[rare], counts[rare]
                 words = pa.array([None, *vocabularies[lang].words[1:]], pa.binary())
                 for k in range(0, len(runs), 100_000):
                     part = runs[k : k + 100_000]
@@ -166,7 +214,7 @@ def _runs(frequent, longest: int):
 
         for lang, texts in _portions(batches):
             known = vocabularies.setdefault(lang, _Words(lang))
-            ids, cells = known.read(texts)
+            ids, cells = known.read(texts, size)
             passes = (cells >= 0) & ((bits[cells >> 3] << (cells & 7).astype(np.uint8)) & 128 > 0)
             two, three = np.c_[passes, np.zeros((2, longest), bool)]
             ids = np.r_[ids, np.zeros(longest, np.int64)]
@@ -180,10 +228,14 @@ def _runs(frequent, longest: int):
             if lang in held:
                 runs, counts = np.r_[held[lang][0], runs], np.r_[held[lang][1], counts]
             held[lang] = _added_up(runs, counts)
-            if sum(len(v.words) for v in vocabularies.values()) > KEPT_WORDS or sum(len(c) for _, c in held.values()) > KEPT_WORDS:
-                yield from so_far()
-                vocabularies, held = {}, {}
-        yield from so_far()
+            if sum(len(c) for _, c in held.values()) > KEPT_RUNS:
+                yield from written(np.median(np.concatenate([c for _, c in held.values()])))
+            if sum(len(v.words) for v in vocabularies.values()) > room:
+                for lang, (runs, counts) in held.items():
+                    used = np.union1d(0, runs)
+                    vocabularies[lang], held[lang] = vocabularies[lang].only(used), (np.searchsorted(used, runs), counts)
+                room = KEPT_WORDS + sum(len(v.words) for v in vocabularies.values())
+        yield from written(np.inf)
 
     return run
 
@@ -257,19 +309,19 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang:
     spark = docs.sparkSession
     plain = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text")).where("text is not null")
     folder = work_dir(spark, "phrases")
-    plain.mapInArrow(_counted(least), COUNTED).write.parquet(f"{folder}/counts")
+    size = _table_size(plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0, least)
+    plain.mapInArrow(_counted(least, size), COUNTED).write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
     words = counted.where("word is not null").groupBy("lang", F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
     words.write.parquet(f"{folder}/words")
 
-    chunks = counted.where("chunk is not null").select("chunk", "counts").repartition("chunk").mapInArrow(_summed(least), "chunk int, bits binary")
-    bits = np.zeros((2 * CELLS // CHUNK, CHUNK // 8), np.uint8)
-    for row in chunks.collect():  # one bit a cell
-        bits[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
-    frequent = spark.sparkContext.broadcast(bits.tobytes())
+    cells = counted.where("slice is not null").select("slice", "steps", "counts").repartition("slice")
+    bits = cells.mapInArrow(_summed(least, size), "slice int, bits binary").collect()  # few are set, so they compress to little
+    frequent = spark.sparkContext.broadcast({row["slice"]: bytes(row["bits"]) for row in bits})
 
     names = _columns(longest)
-    plain.mapInArrow(_runs(frequent, longest), f"lang string, {', '.join(f'{c} binary' for c in names)}, n long").write.parquet(f"{folder}/runs")
+    columns = f"lang string, {', '.join(f'{c} binary' for c in names)}, n long"
+    plain.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(_runs(frequent, size, longest), columns).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     dealt = runs.repartitionByRange(runs.count() // SORTED_RUNS + 1, "lang", *names)
     phrases = dealt.mapInArrow(_phrase_counts(least, longest), "lang binary, phrase binary, size int, a long")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from eventide.llm import phrases
 from eventide.llm.phrases import collocations, document_phrases, frequent_prefixes
@@ -63,6 +65,47 @@ def test_a_phrase_split_over_many_tasks_is_counted_whole(spark, monkeypatch):
     assert sorted(map(tuple, collocations(docs, 2).collect())) == plain_collocations(rows, 2, 5, 100)
 
 
+def test_more_pieces_of_input_do_not_repeat_the_runs(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(phrases, "work_dir", lambda _, purpose: str(tmp_path / purpose))
+    docs = spark.createDataFrame([("en", "of the house")] * 640, "lang string, text string").repartition(64)
+    _, found = phrases.frequent_phrases(docs)
+    assert sorted(map(tuple, found.collect())) == [("en", "of the", 2, 640), ("en", "of the house", 3, 640), ("en", "the house", 2, 640)]
+    runs = spark.read.parquet(str(tmp_path / "phrases" / "runs"))
+    assert runs.count() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def runs_of_one_task(texts, least, longest):
+    batches = [pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": [t.encode() for t in texts]})]
+    size = phrases._table_size(sum(map(len, texts)), least)
+    counted = pa.Table.from_batches(phrases._counted(least, size)(batches))
+    cells = counted.filter(counted["slice"].is_valid()).to_batches()
+    bits = {row["slice"]: row["bits"] for batch in phrases._summed(least, size)(cells) for row in batch.to_pylist()}
+    return pa.Table.from_batches(phrases._runs(SimpleNamespace(value=bits), size, longest)(batches)).to_pylist()
+
+
+def test_a_task_writes_a_run_once_however_many_other_words_it_reads(monkeypatch):
+    monkeypatch.setattr(phrases, "PORTION_BYTES", 200)
+    monkeypatch.setattr(phrases, "KEPT_WORDS", 50)
+    texts = [f"x{k} of the house, y{k}. in a row" for k in range(500)]  # made up for the test
+    runs = runs_of_one_task(texts, 100, 3)
+    found = {tuple(filter(None, (r["word1"], r["word2"], r["word3"]))): r["n"] for r in runs}
+    assert found == {(b"of", b"the", b"house"): 500, (b"the", b"house"): 500, (b"in", b"a", b"row"): 500, (b"a", b"row"): 500}
+    assert len(runs) == 4
+
+
+def test_no_run_is_lost_where_a_task_has_too_many_to_keep(monkeypatch):
+    monkeypatch.setattr(phrases, "PORTION_BYTES", 200)
+    monkeypatch.setattr(phrases, "KEPT_WORDS", 5)
+    monkeypatch.setattr(phrases, "KEPT_CELLS", 40)
+    monkeypatch.setattr(phrases, "KEPT_RUNS", 10)
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice("abcdefgh") for _ in range(9)) for _ in range(900)]
+    found, want = Counter(), Counter(t[k : k + 3].encode() for t in texts for k in range(0, 15, 2))
+    for run in runs_of_one_task(texts, 10, 3):
+        found[b" ".join(filter(None, (run["word1"], run["word2"])))] += run["n"]
+    assert found == want
+
+
 def test_without_rows_or_words(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert collocations(empty).count() == 0
