@@ -10,7 +10,7 @@ import pandas as pd
 from compare import assert_same, duck
 from conftest import data_root
 
-from eventide.plans import aggregates, joins, transforms, visits, windowed
+from eventide.plans import aggregates, joins, running, transforms, user_order, visits, windowed
 
 
 def _reconcile_model(app: pd.DataFrame, prov: pd.DataFrame, wait: int = 5000) -> list[tuple]:
@@ -144,3 +144,31 @@ def test_page_flow_shuffles_the_clicks_once_after_their_copies_are_gone(spark, t
     visits.page_flow(spark, root).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 4 and "Join" not in plan
+
+
+def shuffles_run(df, capsys):
+    """How many shuffles ``df`` ran, after reuse."""
+    df.collect()
+    capsys.readouterr()
+    df.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in final
+    return len(re.findall(r"(?<!Reused)Exchange hashpartitioning", final))
+
+
+def test_expiring_counts_use_one_shuffle_of_the_rows_for_both_sides_of_the_join(spark, tmp_path, capsys):
+    root = made_up_clicks(spark, tmp_path)
+    for ttl in (1, 3, 70, 3600):
+        sql = running.EXPIRING_USER_COUNT_SQL.replace("INTERVAL 1 HOUR", f"INTERVAL {ttl} SECOND")
+        assert_same(running.expiring_user_count(spark, root, ttl), root, sql)
+    assert {r["cnt"] for r in running.expiring_user_count(spark, root, 0).collect()} == {1}
+    assert shuffles_run(running.expiring_user_count(spark, root), capsys) == 4
+
+
+def test_expiring_counts_of_rows_without_a_user_or_time(spark, tmp_path):
+    # Made-up rows: the third part of each is the second of its arrival.
+    rows = [(1, None, 58), (2, None, 59), (3, None, 61), (4, "a", None), (5, "a", None), (6, "a", 59), (7, "a", 61), (7, "a", 61), (8, None, None)]
+    df = spark.createDataFrame(rows, "seq long, user_id string, s long").selectExpr("seq", "user_id", "timestamp_seconds(s) AS arrival_ts")
+    df.write.parquet(str(tmp_path / "page_clicks.parquet"))
+    got = {r["seq"]: r["cnt"] for r in running.expiring_user_count(spark, str(tmp_path)).collect()}
+    assert got == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1, 7: 2, 8: 1}
