@@ -172,3 +172,23 @@ def test_expiring_counts_of_rows_without_a_user_or_time(spark, tmp_path):
     df.write.parquet(str(tmp_path / "page_clicks.parquet"))
     got = {r["seq"]: r["cnt"] for r in running.expiring_user_count(spark, str(tmp_path)).collect()}
     assert got == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1, 7: 2, 8: 1}
+
+
+def test_rolling_maximum_uses_one_shuffle_of_the_clicks_for_both_sides_of_the_join(spark, tmp_path, capsys):
+    root = made_up_clicks(spark, tmp_path)
+    assert_same(running.rolling_max(spark, root), root, running.ROLLING_MAX_SQL)
+    assert shuffles_run(running.rolling_max(spark, root), capsys) == 4
+
+
+def test_rolling_maximum_of_clicks_without_a_user_time_or_url(spark, tmp_path):
+    # Made-up clicks: the third part of each is the second of its arrival.
+    rows = [
+        (1, None, 58, "/a", 5), (2, None, 59, "/b", 3), (3, None, 61, "/c", 1), (4, "a", 59, None, 7), (5, "a", 61, "/d", 2), (5, "a", 61, "/d", 2),
+        (6, "a", 62, "/e", 9), (7, "a", 10, "/f", None), (8, "b", 1, "/g", 1), (9, "b", None, "/h", 4), (10, "b", 70, "/i", 3),
+    ]
+    df = spark.createDataFrame(rows, "seq long, user_id string, s long, url string, ts_ms long")
+    df.selectExpr("seq", "user_id", "url", "ts_ms", "timestamp_seconds(s) AS arrival_ts").write.parquet(str(tmp_path / "page_clicks.parquet"))
+    got = {r["seq"]: (r["url"], r["max_ts_ms"]) for r in running.rolling_max(spark, str(tmp_path)).collect()}
+    assert got == {
+        1: ("/a", 5), 2: ("/a", 5), 3: ("/c", 1), 4: (None, 7), 5: (None, 7), 6: (None, 9), 8: ("/h", 4), 9: ("/h", 4), 10: ("/h", 4),
+    }
